@@ -83,7 +83,9 @@ def avg_sales_per_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Mean monthly sales over months that have joined fact rows; null if none."""
     monthly = order_date_sales(fact, dates, ["year", "month"])
     return monthly.agg(
-        (F.sum("Sales").cast("double") / F.count(F.lit(1))).alias("avg_monthly_sales")
+        F.when(
+            F.count(F.lit(1)) > 0, F.sum("Sales").cast("double") / F.count(F.lit(1))
+        ).alias("avg_monthly_sales")
     )
 
 
