@@ -16,8 +16,9 @@ from salesmart.operators import model as M
 from salesmart.operators import quality as Q
 from salesmart.operators import sketches as S
 from salesmart.operators import validate as V
+from salesmart.plans import etl as E
 from salesmart.plans import reports as R
-from salesmart.session import materialize
+from salesmart.session import materialize, scratch_location
 from salesmart.sources.exports import read_export_files, read_order_lines
 from salesmart.sources.star import load_star as summarize_star
 from salesmart.sources.star import read_star
@@ -141,6 +142,25 @@ def fanout_inflation(spark: SparkSession, folder: str) -> DataFrame:
     return Q.fanout_inflation(by_id, by_attrs)
 
 
+# --- loads (each writes into a fresh folder under the checkpoint folder) -----------------
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load with quarantine into a fresh location; returns the written table counts."""
+    return E.run_etl(spark, folder, scratch_location(spark, "run-etl"))
+
+
+def run_etl_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load that refuses any invalid line (raises ``LoadRefused`` on such data)."""
+    return E.run_etl(spark, folder, scratch_location(spark, "run-etl-strict"), strict=True)
+
+
+def append_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from the export lines and append it to a fresh location."""
+    star = M.build_star(_clean_ordered(spark, folder))
+    return E.append_star(spark, star, scratch_location(spark, "append-star"))
+
+
 # --- stored star: integrity -------------------------------------------------------
 
 
