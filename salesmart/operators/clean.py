@@ -25,6 +25,7 @@ from salesmart.functions.money import parse_sales
 from salesmart.functions.text import clean_header_name, clean_name, null_if_missing
 from salesmart.operators.validate import REASONS_COLUMN, checked_lines
 from salesmart.schema import CLEAN_OF_RAW, EXPECTED_HEADER, WIDE_DECIMAL
+from salesmart.session import materialize
 from salesmart.sources.exports import ORDER, header_names
 
 # Cleaned columns in output order; Source_File and Line_No identify the line.
@@ -219,8 +220,13 @@ def mode_report(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> DataFrame:
 
 
 def load_and_clean_ordered(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Cleaned, imputed lines with the internal input-order column."""
-    typed = kept_typed_lines(lines, files)
+    """Cleaned, imputed lines with the internal input-order column.
+
+    The validated, typed lines are materialized once; the null-count and mode
+    passes and the filling projection then read that copy instead of checking
+    the raw lines again.
+    """
+    typed = materialize(kept_typed_lines(lines, files))
     return impute_mode(typed, IMPUTABLE)
 
 

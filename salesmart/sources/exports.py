@@ -23,8 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the default parallelism.
+
+    Large inputs already scan as many splits and pass through unchanged; an
+    input stored as a few big row groups would otherwise run its CPU-heavy
+    checks in a few tasks, so it is redistributed round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_lines").select(*RAW_COLUMNS)
+    return spread(read_table(spark, folder, "order_lines").select(*RAW_COLUMNS))
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:

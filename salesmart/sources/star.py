@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.model import Star
 from salesmart.schema import DIMENSION_KEY, STAR_TABLES, canonical_name
-from salesmart.sources.exports import read_table
+from salesmart.sources.exports import read_table, spread
 
 
 def canonical(df: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def canonical(df: DataFrame) -> DataFrame:
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The six stored star tables under ``folder``, in snake-case naming."""
-    return Star(**{t: canonical(read_table(spark, folder, t)) for t in STAR_TABLES})
+    tables = {t: canonical(read_table(spark, folder, t)) for t in STAR_TABLES}
+    tables["fact_sales"] = spread(tables["fact_sales"])
+    return Star(**tables)
 
 
 def canonical_star(star: Star) -> Star:
