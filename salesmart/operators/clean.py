@@ -161,18 +161,21 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return best.select("column_name", "m.s", "m.d", "m.n", "m.i")
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> DataFrame:
-    """Fill each listed column's nulls with its mode; all-null columns stay null.
+def mode_fills(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> dict:
+    """Fill value of each listed column that has nulls (absent when all null).
 
-    The modes (at most one value per column) are brought to the driver and
-    applied as literals, so filling is a narrow projection.
+    At most one value per column reaches the driver.
     """
     _, nulls = null_counts(df, columns)
     needing = [c for c in columns if nulls[c] > 0]
     fills = {}
     for row in column_modes(df, needing).collect():
-        value = row[_slot_of(df.schema[row["column_name"]].dataType)]
-        fills[row["column_name"]] = value
+        fills[row["column_name"]] = row[_slot_of(df.schema[row["column_name"]].dataType)]
+    return fills
+
+
+def fill_nulls(df: DataFrame, fills: dict) -> DataFrame:
+    """Replace nulls by the given per-column literals: a narrow projection."""
     out = []
     for c in df.columns:
         if c in fills:
@@ -182,6 +185,11 @@ def impute_mode(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> DataFrame:
     return df.select(*out)
 
 
+def impute_mode(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> DataFrame:
+    """Fill each listed column's nulls with its mode; all-null columns stay null."""
+    return fill_nulls(df, mode_fills(df, columns))
+
+
 def _render_fill(column: str, dtype: T.DataType) -> Column:
     slot = _slot_of(dtype)
     if slot == "d":

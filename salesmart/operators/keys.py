@@ -45,10 +45,10 @@ def number_in_order(
         offsets.append(running)
         running += counts.get(part, 0)
     if not offsets:
-        return ranged.withColumn(key, F.lit(None).cast("int")).drop(_PART, _POS)
+        return ranged.withColumn(key, F.lit(None).cast("long")).drop(_PART, _POS)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return ranged.withColumn(key, (offset + local).cast("int")).drop(_PART, _POS)
+    return ranged.withColumn(key, (offset + local).cast("long")).drop(_PART, _POS)
 
 
 def first_appearance_keys(

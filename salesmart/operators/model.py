@@ -100,6 +100,7 @@ def fact_sales(
     shipping: DataFrame,
     regions: DataFrame,
     match_on: str = "id",
+    how: str = "left",
 ) -> DataFrame:
     """Sales fact: one row per cleaned line and matching customer and product rows.
 
@@ -110,7 +111,8 @@ def fact_sales(
     matches treat null as equal to null. Date keys are computed from the
     dates, which the calendar covers by construction. Joins on customer and
     product salt hot IDs; shipping and region joins broadcast after a size
-    check.
+    check. ``how="inner"`` drops lines without a customer or product match,
+    which incremental loads use to add only the rows of newly keyed members.
     """
     lines = clean.select(
         "Order_ID",
@@ -124,10 +126,14 @@ def fact_sales(
     )
     if match_on == "id":
         with_customer = skew_join(
-            lines, customers.select("CustomerKey", "Customer_ID"), "Customer_ID", "Customer_ID"
+            lines, customers.select("CustomerKey", "Customer_ID"), "Customer_ID", "Customer_ID", how
         )
         with_product = skew_join(
-            with_customer, products.select("ProductKey", "Product_ID"), "Product_ID", "Product_ID"
+            with_customer,
+            products.select("ProductKey", "Product_ID"),
+            "Product_ID",
+            "Product_ID",
+            how,
         )
     elif match_on == "attributes":
         with_customer = skew_join_many(
@@ -136,11 +142,13 @@ def fact_sales(
                 "CustomerKey", *[F.col(c).alias(f"_c_{c}") for c in CUSTOMER_ATTRS]
             ),
             [(c, f"_c_{c}") for c in CUSTOMER_ATTRS],
+            how,
         ).drop(*[f"_c_{c}" for c in CUSTOMER_ATTRS])
         with_product = skew_join_many(
             with_customer,
             products.select("ProductKey", *[F.col(c).alias(f"_p_{c}") for c in PRODUCT_ATTRS]),
             [(c, f"_p_{c}") for c in PRODUCT_ATTRS],
+            how,
         ).drop(*[f"_p_{c}" for c in PRODUCT_ATTRS])
     else:
         raise ValueError(f"match_on must be 'id' or 'attributes', not {match_on!r}")

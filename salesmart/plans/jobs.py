@@ -17,6 +17,7 @@ from salesmart.operators import quality as Q
 from salesmart.operators import sketches as S
 from salesmart.operators import validate as V
 from salesmart.plans import etl as E
+from salesmart.plans import incremental as INC
 from salesmart.plans import reports as R
 from salesmart.session import materialize, scratch_location
 from salesmart.sources.exports import read_export_files, read_order_lines
@@ -161,6 +162,38 @@ def append_star(spark: SparkSession, folder: str) -> DataFrame:
     return E.append_star(spark, star, scratch_location(spark, "append-star"))
 
 
+def etl_resume_after_stop(spark: SparkSession, folder: str, batch_size: int = 4) -> DataFrame:
+    """Batch load by delivery order, stopped after half the batches and resumed.
+
+    Returns the manifest of the finished load: one row per file.
+    """
+    lines, files = _raw(spark, folder)
+    location = scratch_location(spark, "resume")
+    batches = files.count() // batch_size + 1
+    INC.load_in_batches(spark, lines, files, location, batch_size, max_batches=max(1, batches // 2))
+    return INC.load_in_batches(spark, lines, files, location, batch_size)
+
+
+def upsert_star_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the export lines into the stored star; new rows go to a fresh location."""
+    lines, files = _raw(spark, folder)
+    return INC.upsert_exports(
+        spark, lines, files, read_star(spark, folder), scratch_location(spark, "upsert")
+    )
+
+
+def sql_source(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
+    """Any SQL over the stored star's six tables (default: sales per region and year)."""
+    from salesmart.sources.star import sql_source as run_sql
+
+    default = (
+        "SELECT r.region, d.year, SUM(f.sales) AS sales FROM fact_sales f "
+        "JOIN dim_region r ON f.region_key = r.region_key "
+        "JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY r.region, d.year"
+    )
+    return run_sql(spark, read_star(spark, folder), query or default)
+
+
 # --- stored star: integrity -------------------------------------------------------
 
 
