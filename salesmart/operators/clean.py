@@ -138,15 +138,17 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, i
     return int(row["_rows"]), {c: int(row[c]) for c in columns}
 
 
-def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Most frequent non-null value of each column (ties to the smallest).
+_SLOT_SCHEMA = "column_name string, s string, d date, n decimal(38,18), i bigint"
 
-    Result: column_name and the value in its typed slot (s, d, n or i).
-    Columns with no non-null value are absent.
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Occurrences of each non-null value of each listed column, in typed slots.
+
+    Rows: column_name, s, d, n, i (one slot filled) and cnt. Counts are
+    combined map-side, so a frequent value costs one row per task.
     """
     if not columns:
-        schema = "column_name string, s string, d date, n decimal(38,18), i bigint"
-        return df.sparkSession.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], _SLOT_SCHEMA + ", cnt bigint")
     stacked = df.select(F.explode(F.array(*[_slot_struct(df, c) for c in columns])).alias("v"))
     values = stacked.select("v.*").where(
         F.coalesce(F.col("s").isNotNull(), F.lit(False))
@@ -154,13 +156,35 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         | F.col("n").isNotNull()
         | F.col("i").isNotNull()
     )
-    counted = values.groupBy("column_name", "s", "d", "n", "i").agg(F.count(F.lit(1)).alias("cnt"))
-    best = counted.groupBy("column_name").agg(
+    return values.groupBy("column_name", "s", "d", "n", "i").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def modes_of_counts(counts: DataFrame) -> DataFrame:
+    """Most frequent value per column (ties to the smallest) from value counts."""
+    summed = counts.groupBy("column_name", "s", "d", "n", "i").agg(F.sum("cnt").alias("cnt"))
+    best = summed.groupBy("column_name").agg(
         F.min(F.struct((-F.col("cnt")).alias("neg"), "s", "d", "n", "i")).alias("m")
     )
     return best.select("column_name", "m.s", "m.d", "m.n", "m.i")
 
 
+def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Most frequent non-null value of each column (ties to the smallest).
+
+    Result: column_name and the value in its typed slot (s, d, n or i).
+    Columns with no non-null value are absent.
+    """
+    return modes_of_counts(value_counts(df, columns))
+
+
+def fills_from_modes(modes: DataFrame, schema) -> dict:
+    """Column -> fill value of a (small) modes frame, at most one row per column."""
+    return {
+        row["column_name"]: row[_slot_of(schema[row["column_name"]].dataType)]
+        for row in modes.collect()
+    }
+
+
 def mode_fills(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> dict:
     """Fill value of each listed column that has nulls (absent when all null).
 
@@ -168,10 +192,7 @@ def mode_fills(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> dict:
     """
     _, nulls = null_counts(df, columns)
     needing = [c for c in columns if nulls[c] > 0]
-    fills = {}
-    for row in column_modes(df, needing).collect():
-        fills[row["column_name"]] = row[_slot_of(df.schema[row["column_name"]].dataType)]
-    return fills
+    return fills_from_modes(column_modes(df, needing), df.schema)
 
 
 def fill_nulls(df: DataFrame, fills: dict) -> DataFrame:
