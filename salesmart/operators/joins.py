@@ -43,16 +43,23 @@ def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
     return int(row[0]), int(row[1] or 0)
 
 
+def is_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` is measured to hold at most ``max_rows`` rows and ``max_bytes``."""
+    rows, size = measured_size(df, max_rows)
+    return rows <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame | None:
     """``df`` with a broadcast hint if it is measured to be small, else None."""
-    rows, size = measured_size(df, max_rows)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return None
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else None
 
 
 def hot_values(df: DataFrame, column: str, share: float = DEFAULT_HOT_SHARE) -> list:
@@ -81,11 +88,13 @@ def skew_join(
     buckets: int | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    other_is_small: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] = other[other_key]``.
 
     ``how`` is ``inner`` or ``left``. Both key columns are kept when their
-    names differ; with equal names only ``big``'s copy stays.
+    names differ; with equal names only ``big``'s copy stays. A caller that
+    has already measured ``other`` passes ``other_is_small`` to skip the check.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how}")
@@ -101,7 +110,10 @@ def skew_join(
     def finish(joined: DataFrame) -> DataFrame:
         return joined.drop("_other_key", _SALT) if same_name else joined.drop(_SALT)
 
-    small = broadcast_if_small(right, max_broadcast_rows, max_broadcast_bytes)
+    if other_is_small is None:
+        small = broadcast_if_small(right, max_broadcast_rows, max_broadcast_bytes)
+    else:
+        small = F.broadcast(right) if other_is_small else None
     if small is not None:
         return finish(big.join(small, cond(big, small), how))
 

@@ -1,5 +1,9 @@
 """Dense surrogate keys 1..n in order of first appearance, without one big task.
 
+Up to ``SMALL_INPUT`` rows (checked through a bounded ``limit``) are numbered
+with one ordered window: bounded work, and deterministic because the order
+is unique. Larger inputs take the distributed path below.
+
 A global ``row_number()`` over an unpartitioned window would send a whole
 dimension through one task. Instead rows are range-partitioned on their order
 column and sorted inside each partition; each row's position inside its
@@ -14,12 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import materialize, shuffle_partitions
 
 _PART, _POS = "_part", "_pos"
+SMALL_INPUT = 100_000
 
 
 def number_in_order(
@@ -30,8 +35,11 @@ def number_in_order(
     partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with ``key`` = start, start+1, ... following ``order`` (ties must not occur)."""
-    n = partitions or shuffle_partitions(df.sparkSession)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
+    if partitions is None and df.limit(SMALL_INPUT + 1).count() <= SMALL_INPUT:
+        numbered = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
+        return df.withColumn(key, numbered.cast("long"))
+    n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)

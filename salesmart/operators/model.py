@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key
 from salesmart.functions.money import cents
-from salesmart.operators.joins import skew_join, skew_join_many
+from salesmart.operators.joins import is_small, skew_join, skew_join_many
 from salesmart.operators.keys import first_appearance_keys
 from salesmart.schema import (
     CUSTOMER_ATTRS,
@@ -93,6 +93,18 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return calendar_between(bounds)
 
 
+def dimension_sizes(
+    customers: DataFrame, products: DataFrame, shipping: DataFrame, regions: DataFrame
+) -> dict[str, bool]:
+    """Whether each dimension is small enough to broadcast, measured once."""
+    return {
+        "customers": is_small(customers),
+        "products": is_small(products),
+        "shipping": is_small(shipping),
+        "regions": is_small(regions),
+    }
+
+
 def fact_sales(
     clean: DataFrame,
     customers: DataFrame,
@@ -101,6 +113,7 @@ def fact_sales(
     regions: DataFrame,
     match_on: str = "id",
     how: str = "left",
+    small: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Sales fact: one row per cleaned line and matching customer and product rows.
 
@@ -113,7 +126,11 @@ def fact_sales(
     product salt hot IDs; shipping and region joins broadcast after a size
     check. ``how="inner"`` drops lines without a customer or product match,
     which incremental loads use to add only the rows of newly keyed members.
+    ``small`` maps each dimension (customers, products, shipping, regions) to
+    whether it may be broadcast; by default each is measured once here.
     """
+    if small is None:
+        small = dimension_sizes(customers, products, shipping, regions)
     lines = clean.select(
         "Order_ID",
         "Order_Date",
@@ -126,7 +143,12 @@ def fact_sales(
     )
     if match_on == "id":
         with_customer = skew_join(
-            lines, customers.select("CustomerKey", "Customer_ID"), "Customer_ID", "Customer_ID", how
+            lines,
+            customers.select("CustomerKey", "Customer_ID"),
+            "Customer_ID",
+            "Customer_ID",
+            how,
+            other_is_small=small["customers"],
         )
         with_product = skew_join(
             with_customer,
@@ -134,6 +156,7 @@ def fact_sales(
             "Product_ID",
             "Product_ID",
             how,
+            other_is_small=small["products"],
         )
     elif match_on == "attributes":
         with_customer = skew_join_many(
@@ -143,22 +166,29 @@ def fact_sales(
             ),
             [(c, f"_c_{c}") for c in CUSTOMER_ATTRS],
             how,
+            other_is_small=small["customers"],
         ).drop(*[f"_c_{c}" for c in CUSTOMER_ATTRS])
         with_product = skew_join_many(
             with_customer,
             products.select("ProductKey", *[F.col(c).alias(f"_p_{c}") for c in PRODUCT_ATTRS]),
             [(c, f"_p_{c}") for c in PRODUCT_ATTRS],
             how,
+            other_is_small=small["products"],
         ).drop(*[f"_p_{c}" for c in PRODUCT_ATTRS])
     else:
         raise ValueError(f"match_on must be 'id' or 'attributes', not {match_on!r}")
     with_shipping = skew_join(
-        with_product, shipping.select("ShippingKey", "Ship_Mode"), "Ship_Mode", "Ship_Mode"
+        with_product,
+        shipping.select("ShippingKey", "Ship_Mode"),
+        "Ship_Mode",
+        "Ship_Mode",
+        other_is_small=small["shipping"],
     )
     with_region = skew_join_many(
         with_shipping,
         regions.select("RegionKey", *[F.col(c).alias(f"_r_{c}") for c in REGION_ATTRS]),
         [(c, f"_r_{c}") for c in REGION_ATTRS],
+        other_is_small=small["regions"],
     )
     fact = with_region.select(
         "Order_ID",

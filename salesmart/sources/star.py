@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.model import Star
 from salesmart.schema import DIMENSION_KEY, STAR_TABLES, canonical_name
-from salesmart.sources.exports import read_table, spread
+from salesmart.sources.exports import read_table
 
 
 def canonical(df: DataFrame) -> DataFrame:
@@ -21,11 +21,33 @@ def canonical(df: DataFrame) -> DataFrame:
     return df.toDF(*[canonical_name(c) for c in df.columns])
 
 
+class StoredStar(Star):
+    """A stored star whose tables are opened on first use, in snake-case naming.
+
+    Opening a Parquet table reads its footer, so a report that needs two
+    tables opens only those two.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._open = spark, folder, {}
+
+    def __getattribute__(self, name: str):
+        if name in STAR_TABLES:
+            opened = object.__getattribute__(self, "_open")
+            if name not in opened:
+                spark = object.__getattribute__(self, "_spark")
+                folder = object.__getattribute__(self, "_folder")
+                opened[name] = canonical(read_table(spark, folder, name))
+            return opened[name]
+        return object.__getattribute__(self, name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {t: getattr(self, t) for t in STAR_TABLES}
+
+
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """The six stored star tables under ``folder``, in snake-case naming."""
-    tables = {t: canonical(read_table(spark, folder, t)) for t in STAR_TABLES}
-    tables["fact_sales"] = spread(tables["fact_sales"])
-    return Star(**tables)
+    """The six stored star tables under ``folder``, opened lazily, in snake-case naming."""
+    return StoredStar(spark, folder)
 
 
 def canonical_star(star: Star) -> Star:
