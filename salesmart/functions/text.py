@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 from salesmart.schema import MISSING_TOKENS
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKEN_LIST = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+
+
 def is_missing(c: Column | str) -> Column:
-    """True when a raw field is null or exactly one of the missing-value tokens."""
-    c = F.col(c) if isinstance(c, str) else c
+    """True when a raw field is null or exactly one of the missing-value tokens.
+
+    For a column name the test is sent as one SQL expression, which keeps
+    plan building cheap when it is applied to many columns.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"({name} IS NULL OR {name} IN ({_TOKEN_LIST}))")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(c: Column | str) -> Column:
+    missing = is_missing(c)
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(~is_missing(c), c)
+    return F.when(~missing, c)
 
 
 def clean_header_name(c: Column | str) -> Column:

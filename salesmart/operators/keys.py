@@ -2,7 +2,8 @@
 
 Up to ``SMALL_INPUT`` rows (checked through a bounded ``limit``) are numbered
 with one ordered window: bounded work, and deterministic because the order
-is unique. Larger inputs take the distributed path below.
+is unique; the small result is checkpointed so later joins and counts read
+it instead of recomputing it. Larger inputs take the distributed path below.
 
 A global ``row_number()`` over an unpartitioned window would send a whole
 dimension through one task. Instead rows are range-partitioned on their order
@@ -38,7 +39,7 @@ def number_in_order(
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     if partitions is None and df.limit(SMALL_INPUT + 1).count() <= SMALL_INPUT:
         numbered = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
-        return df.withColumn(key, numbered.cast("long"))
+        return materialize(df.withColumn(key, numbered.cast("long")))
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order_cols)
