@@ -305,6 +305,11 @@ def weekend_sales(spark: SparkSession, folder: str) -> DataFrame:
     return R.weekend_sales(star.fact_sales, star.dim_date)
 
 
+def sales_by_order_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return R.sales_by_order_weekday(star.fact_sales, star.dim_date)
+
+
 def weekend_share(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     return R.weekend_share(star.fact_sales, star.dim_date)

@@ -228,6 +228,26 @@ def weekend_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return typed.orderBy("Type")
 
 
+def sales_by_order_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales and lines per day of week of the order date, Monday first.
+
+    The weekday split behind the weekend share, at day resolution.
+    """
+    sums = fact.where(F.col("order_date_key").isNotNull()).groupBy("order_date_key").agg(
+        F.sum("sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
+    )
+    days = dates.where(F.col("date").isNotNull()).select(
+        F.col("date_key").alias("_dk"), (F.weekday("date") + 1).alias("Weekday_No"), "day_of_week"
+    )
+    joined = sums.join(days, sums["order_date_key"] == days["_dk"])
+    return (
+        joined.groupBy("Weekday_No", F.col("day_of_week").alias("Day_Of_Week"))
+        .agg(money(F.sum("_sales")).alias("Sales"), F.sum("_lines").cast("bigint").alias("lines"))
+        .select(F.col("Weekday_No").cast("int"), "Day_Of_Week", "Sales", "lines")
+        .orderBy("Weekday_No", "Day_Of_Week")
+    )
+
+
 def weekend_share(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Weekday and weekend sales with each one's percent of their sum (one decimal).
 
