@@ -25,7 +25,7 @@ from salesmart.schema import (
     STAR_TABLES,
     star_schema,
 )
-from salesmart.session import materialize
+from salesmart.session import in_parallel, materialize
 from salesmart.sources.exports import ORDER
 
 
@@ -97,12 +97,13 @@ def dimension_sizes(
     customers: DataFrame, products: DataFrame, shipping: DataFrame, regions: DataFrame
 ) -> dict[str, bool]:
     """Whether each dimension is small enough to broadcast, measured once."""
-    return {
-        "customers": is_small(customers),
-        "products": is_small(products),
-        "shipping": is_small(shipping),
-        "regions": is_small(regions),
-    }
+    flags = in_parallel(
+        lambda: is_small(customers),
+        lambda: is_small(products),
+        lambda: is_small(shipping),
+        lambda: is_small(regions),
+    )
+    return dict(zip(("customers", "products", "shipping", "regions"), flags))
 
 
 def fact_sales(
@@ -221,10 +222,12 @@ class Star:
 def build_star(clean_ordered: DataFrame, match_on: str = "id") -> Star:
     """Materialize the cleaned lines once and derive the six star tables."""
     clean = materialize(clean_ordered)
-    customers = dim_customer(clean)
-    products = dim_product(clean)
-    shipping = dim_shipping(clean)
-    regions = dim_region(clean)
+    customers, products, shipping, regions = in_parallel(
+        lambda: dim_customer(clean),
+        lambda: dim_product(clean),
+        lambda: dim_shipping(clean),
+        lambda: dim_region(clean),
+    )
     calendar = dim_date(clean)
     fact = fact_sales(clean, customers, products, shipping, regions, match_on)
     return Star(customers, products, shipping, regions, calendar, fact)
