@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # Tokens that mean "missing" in a raw export field, compared exactly (no
-# trimming). These are the default NA strings of the pandas CSV reader, which
-# the original job relied on.
+# trimming): the default NA strings of the pandas CSV reader.
 MISSING_TOKENS = (
     "",
     "#N/A",
