@@ -78,6 +78,24 @@ def validate_order_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file and failed rule: distinct rejected lines and their occurrences.
+
+    Shows which deliveries need to be sent again and why; counts are
+    aggregated map-side per (file, rule), so a large file costs one row per
+    task before the shuffle.
+    """
+    rejected = rejected_occurrences(checked_lines(lines, files))
+    return (
+        rejected.groupBy("file_name", "reason")
+        .agg(
+            F.count_distinct("line_no").alias("lines"),
+            F.count(F.lit(1)).alias("occurrences"),
+        )
+        .orderBy("file_name", "reason")
+    )
+
+
 def export_manifest_check(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Reconcile each delivered file with its declared line count and header.
 

@@ -41,6 +41,10 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return V.validate_order_lines(*_raw(spark, folder))
 
 
+def rejected_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return V.rejected_lines_by_file(*_raw(spark, folder))
+
+
 def export_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     return V.export_manifest_check(*_raw(spark, folder))
 
