@@ -131,28 +131,29 @@ def export_manifest_check(lines: DataFrame, files: DataFrame) -> DataFrame:
 def null_profile(lines: DataFrame) -> DataFrame:
     """Per raw column: nulls, missing tokens, padded values and distinct real values.
 
-    All columns are profiled in one aggregation; distinct counts are exact
-    (each is a distinct aggregate over the same scan).
+    The plain counts come from one aggregation. Distinct real values come
+    from one stacked (column, value) aggregation, combined map-side, counted
+    per column; every column is compared as its own text, which keeps
+    distinctness for the two integer columns.
     """
     text = set(RAW_TEXT_COLUMNS) | {"file_name"}
-    aggs = []
+    counts = []
+    real_values = []
     for c in lines.columns:
         col = F.col(c)
         if c in text:
-            token = is_missing(col) & col.isNotNull()
-            padded = col.rlike(r"^\s|\s$")
-            real = F.when(~is_missing(col), col)
+            token = is_missing(c) & col.isNotNull()
+            padded = F.coalesce(col.rlike(r"^\s|\s$"), F.lit(False))
+            real = F.when(~is_missing(c), col)
         else:
-            token = F.lit(False)
-            padded = F.lit(False)
-            real = col
-        aggs += [
+            token, padded, real = F.lit(False), F.lit(False), col.cast("string")
+        counts += [
             F.count_if(col.isNull()).alias(f"{c}__nulls"),
             F.count_if(token).alias(f"{c}__missing_tokens"),
-            F.count_if(F.coalesce(padded, F.lit(False))).alias(f"{c}__padded"),
-            F.count_distinct(real).alias(f"{c}__distinct_values"),
+            F.count_if(padded).alias(f"{c}__padded"),
         ]
-    wide = lines.agg(*aggs)
+        real_values.append(F.struct(F.lit(c).alias("column_name"), real.alias("value")))
+    wide = lines.agg(*counts)
     stacked = F.explode(
         F.array(
             *[
@@ -161,13 +162,28 @@ def null_profile(lines: DataFrame) -> DataFrame:
                     F.col(f"{c}__nulls").alias("nulls"),
                     F.col(f"{c}__missing_tokens").alias("missing_tokens"),
                     F.col(f"{c}__padded").alias("padded"),
-                    F.col(f"{c}__distinct_values").alias("distinct_values"),
                 )
                 for c in lines.columns
             ]
         )
     )
-    return wide.select(stacked.alias("p")).select("p.*")
+    plain = wide.select(stacked.alias("p")).select("p.*")
+    distinct = (
+        lines.select(F.explode(F.array(*real_values)).alias("v"))
+        .select("v.column_name", "v.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return plain.join(distinct, "column_name", "left").select(
+        "column_name",
+        "nulls",
+        "missing_tokens",
+        "padded",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
 
 
 def ship_before_order_lines(lines: DataFrame) -> DataFrame:
