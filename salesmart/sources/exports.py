@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.text import clean_header_name
 from salesmart.operators.joins import skew_join
@@ -20,7 +21,14 @@ ORDER = "_input_order"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Parquet table ``name`` under ``folder``, stored as ``name.parquet`` or as ``name``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{base}.parquet")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    return spark.read.parquet(base)
 
 
 def spread(df: DataFrame) -> DataFrame:
