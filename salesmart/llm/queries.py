@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import host_reputation, language, near_duplicates, packing, private_data, quality, sentence_pieces
+from salesmart.llm import host_reputation, language, main_text, near_duplicates, packing, private_data, quality, sentence_pieces, vector_search
+from salesmart.llm import training_order as training_order_files
+from salesmart.session import scratch_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +85,25 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind) for kind in private_data.PATTERNS]
     by_rule = F.filter("spans", lambda s: s["kind"].isin(*private_data.PATTERNS))
     return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors by inner product of every hundredth embedding."""
+    embeddings = _table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences, written in training order and read back."""
+    path = scratch_location(spark, "training-order")
+    sequences = training_order_files.fixed_sequences(_table(spark, folder, "documents"))
+    training_order_files.write_in_order(sequences, path, key=20_240_229)
+    stored = training_order_files.read_from(spark, path)
+    return stored.select("slot", "shard", (F.octet_length("tokens") / 2).cast("int").alias("n_tokens"), F.crc32("tokens").alias("tokens_crc32"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.main_texts(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
