@@ -28,21 +28,25 @@ PAGES_PER_HOST = 8
 #: A slot must hold this share of its parent's differing text to be preferred to the parent.
 SHARE = 0.7
 ARTICLES = frozenset(["article", "main"])
+#: Elements nested deeper than this count as text of the one around them when templates are compared.
+DEPTH = 60
 
 
-def _frame(node: Node) -> Node:
+def _frame(node: Node, depth: int = 0) -> Node:
     """Block elements alone; neighbours of one label count as one, with their texts together."""
+    if depth == DEPTH:
+        return Node(node.tag, node.names, [" ".join(blocks(node))], node.aside)
     out = Node(node.tag, node.names, [], node.aside)
     texts: list[str] = []
     for child in node.content:
         if isinstance(child, str):
             texts.append(child.strip())
         elif child.tag in INLINE and not child.aside:
-            inner = _frame(child)
+            inner = _frame(child, depth + 1)
             texts.append(inner.content[0])
             out.content += inner.content[1:]
         else:
-            inner = _frame(child)
+            inner = _frame(child, depth + 1)
             if len(out.content) and out.content[-1].label == inner.label:
                 out.content[-1].content[0] += " " + inner.content[0]
                 out.content[-1].content += inner.content[1:]
@@ -118,9 +122,11 @@ def extract(html: str, wrapper: list[tuple[str, str]]) -> str:
 
 def _below(node: Node) -> Iterator[Node]:
     """Child elements, seen through unclosed inline ones."""
-    for child in node.elements:
+    todo = node.elements[::-1]
+    while todo:
+        child = todo.pop()
         if child.tag in INLINE and not child.aside:
-            yield from _below(child)
+            todo += child.elements[::-1]
         else:
             yield child
 
