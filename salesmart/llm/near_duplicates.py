@@ -1,15 +1,18 @@
 """Exact Jaccard join of documents on word n-grams, by set size.
 
 Two documents link when their sets of n-grams (shingles) are similar enough.
-Finding the links takes three steps.
-
-1. Light sets are cut into subsets of about the same size by hash ranges, so
-   many that two similar sets must share one whole subset. Equal subsets bring
-   documents together as candidates.
-2. Heavy sets, which would need thousands of subsets but are few, are brought
+Finding the links takes four steps.
+
+1. A set with too many shingles that no other document has links with nothing.
+   They are counted over all documents, on a fixed share of the hash values.
+2. Of the rest, light sets are cut into subsets of about the same size by hash ranges, so
+   many that two similar sets must share several. Equal subsets bring documents
+   together as candidates; each set leaves out its most common ones, which
+   passages shared by many documents give rise to.
+3. Heavy sets, which would need thousands of subsets but are few, are brought
    together by size alone. Where heavy begins follows from the cost of both
    ways over the counted sizes.
-3. Candidates of a group are compared in blocks by scanning inverted lists of
+4. Candidates of similar size are compared in blocks by scanning inverted lists of
    their shingles, which gives every link exactly.
 
 Documents with equal sets are one node throughout, and a block passes on only
@@ -35,11 +38,13 @@ from salesmart.llm.stored import Scratch, if_small
 from salesmart.llm.word_table import in_groups
 
 #: A block holds about so many documents and shingles.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
-#: Microseconds to ship and match one subset, and to ship and scan one shingle.
-SUBSET_COST, SHINGLE_COST = 2.5, 0.3
-#: For estimating set sizes from text lengths; only costs depend on it.
-CHARACTERS_PER_WORD = 6
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 500_000
+#: Subsets beyond those needed, as a share: so many of its most common subsets a set leaves out.
+SPARE = 0.5
+#: Relative cost, in time and disk, of matching one subset and of shipping and scanning one shingle.
+SUBSET_COST, SHINGLE_COST = 2.5, 0.5
+#: The share of hash values on which shingles are counted, times the share in which similar sets may differ.
+COUNTED = 2.5
 #: Inverted lists up to this length are scanned pair by pair, longer ones as matrix columns.
 SHORT_LIST = 32
 
@@ -97,41 +102,35 @@ class Sizes:
 
     @lru_cache(maxsize=None)
     def ranges(self, number: int) -> tuple[np.ndarray, int]:
-        """Where the hash ranges of a class begin, and how many more than needed there are.
+        """Where the hash ranges of a class begin, and how many subsets of a set must be looked at.
 
         Similar sets of at most ``top`` shingles differ in at most ``differ`` of
-        them. With ``differ + 1 + spare`` ranges, at least ``spare + 1`` hold
-        equal subsets. No range: similar sets are equal.
+        them, so of ``differ + 1 + spare`` subsets they share ``spare + 1``. Each
+        may then leave out ``spare`` subsets, if all sets leave out by one order.
+        No range: similar sets are equal.
         """
         top = int(self.bounds[number + 1]) - 1
         differ = (self.of - self.similar) * 2 * top // (self.of + self.similar)
         if not differ:
             return np.zeros(0, np.uint64), 0
-        mean = top * self.similar / self.of / (differ + 1)
-        spare = math.ceil((differ + 1) * math.exp(-mean) * (1 + mean))
-        parts = differ + 1 + spare
-        return np.array([(i << 64) // parts for i in range(parts)], np.uint64), spare
+        parts = differ + 1 + math.ceil(SPARE * differ)
+        return np.array([(i << 64) // parts for i in range(parts)], np.uint64), differ + 1
 
 
 def subsets(shingles: np.ndarray, sizes: Sizes, heavy: int) -> np.ndarray:
-    """One hash per subset of a set; similar sets below class ``heavy`` have one in common.
+    """One hash per subset of a set, by the ranges of its own class and of the next one.
 
-    Subsets of fewer than two shingles are left out, as unrelated sets share
-    them, unless there are more of them than spare ranges.
+    Classes from ``heavy`` on have none. The lowest 8 bits are those of the class.
     """
     out = []
     own = sizes.class_of(len(shingles))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-    for number in (own, own + 1):
-        if number >= heavy:
-            break
-        begins, spare = sizes.ranges(number)
+    for number in range(own, min(own + 2, heavy)):
+        begins, _ = sizes.ranges(number)
         if len(begins):
             at = np.append(np.searchsorted(shingles, begins), len(shingles))
-            large = np.diff(at) >= 2
-            keep = large if (~large).sum() <= spare else np.ones(len(large), bool)
             place = np.arange(len(begins), dtype=np.uint64) + np.uint64(number << 40)
-            out.append(_mix(_mix(sums[at[1:]] - sums[at[:-1]]) + place)[keep])
+            out.append(_mix(_mix(sums[at[1:]] - sums[at[:-1]]) + place) & ~np.uint64(255) | np.uint64(number & 255))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -215,45 +214,65 @@ def near_duplicates(
     scratch = Scratch(spark, "near-duplicates")
     sizes = Sizes(similar, of)
     rows = frame.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    tens = rows.groupBy(F.ceil(F.log2(F.length("text") + 1) * 8).alias("step")).count().where("step is not null").collect()
-    counts: dict[int, int] = {}
-    for r in tens:
-        number = max(0, sizes.class_of(int(2 ** (r["step"] / 8) / CHARACTERS_PER_WORD)))
-        counts[number] = counts.get(number, 0) + r["count"]
+    counted = np.uint64(min(2**64 - 1, int(COUNTED * (of - similar) / of * 2**64)))
+
+    def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
+            names = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            some = [s[: np.searchsorted(s, counted)].view(np.int64) for s in sets]
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in some])]).astype(np.int32)
+            flat = pa.array(np.concatenate(some) if some else np.zeros(0, np.int64))
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), flat))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same", "counted"])
+
+    counting = Scratch(spark, "near-duplicates-counting")
+    with_counted = counting.store(rows.mapInArrow(name_sets, "doc_id long, n_shingles long, same binary, counted array<long>"))
+    named_sets = scratch.store(with_counted.drop("counted"))
+    filled = with_counted.where("n_shingles > 0")
+    first = filled.groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
+    first = scratch.store(first)
+
+    # Sets that may link at all: few of their shingles are theirs alone.
+    owners = filled.select("doc_id", F.explode("counted").alias("shingle"))
+    owners = owners.groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("other"))
+    alone = owners.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+    may_link = F.coalesce("alone", F.lit(0)) * of <= F.col("size") * (of - similar)
+    nodes = scratch.store(first.join(alone, "node", "left").where(may_link).select("node", "size"))
+
+    counting.remove()
+
+    own = F.size(F.filter(F.array(*[F.lit(int(b)) for b in sizes.bounds]), lambda b: b <= F.col("size"))) - 1
+    counts = {r["number"]: r["count"] for r in nodes.groupBy(own.alias("number")).count().collect()}
     heavy = first_heavy_class(counts, sizes)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, name, parts = [], [], []
-            for shingles in shingle_sets(batch.column("text").to_pylist(), words):
-                n.append(len(shingles))
-                name.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                parts.append(subsets(shingles, sizes, heavy).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
+            parts = [subsets(s, sizes, heavy).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            flat = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(name, pa.binary())]
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same", "subsets"])
-
-    cut_sets = scratch.store(rows.mapInArrow(cut, "doc_id long, n_shingles long, same binary, subsets array<long>"))
-    filled = cut_sets.where("n_shingles > 0")
-    first = scratch.store(filled.groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size")))
-
-    # Candidates: sets with a common subset, and heavy sets of neighbouring sizes.
-    nodes = filled.where(F.size("subsets") > 0).join(first.select(F.col("node").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi")
-    shared = nodes.select("doc_id", F.explode("subsets").alias("subset"))
-    hub = F.expr("first(doc_id) over (partition by subset order by doc_id)")
-    pairs = shared.select("doc_id", hub.alias("hub")).where("doc_id <> hub")
-    together = connected_components(pairs)
-    bounds = F.array(*[F.lit(int(b)) for b in sizes.bounds])
-    own = F.size(F.filter(bounds, lambda b: b <= F.col("size"))) - 1
-    by_size = first.where(F.col("size") >= int(sizes.bounds[heavy - 1])).select(
-        "node", F.explode(F.array(own, own + 1)).alias("number")
-    )
-    members = together.select("node", F.lit(0).alias("number"), "component").union(
-        by_size.where(F.col("number") >= heavy).select("node", "number", F.lit(0).cast("long"))
-    )
-    members = scratch.store(members.join(first.select("node", "size"), "node"))
+            flat = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
+            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), flat))
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "subsets"])
+
+    texts = rows.join(if_small(nodes), rows["doc_id"] == nodes["node"]).select("node", "text")
+    sets = scratch.store(texts.mapInArrow(read_sets, "node long, shingles binary, subsets array<long>"))
+
+    # Candidates: sets that share one of their rarest subsets, and heavy sets of neighbouring sizes.
+    # Subsets that no other set has come first in that order, so only their number counts.
+    beyond = [len(begins) - needed for begins, needed in map(sizes.ranges, range(heavy))]
+    shared = sets.select("node", F.explode("subsets").alias("subset"))
+    shared = shared.withColumn("held", F.expr("count(*) over (partition by subset)")).where("held > 1")
+    shared = shared.withColumn("number", F.col("subset").bitwiseAND(F.lit(255)).cast("int"))
+    common = F.expr("row_number() over (partition by node, number order by held desc, subset desc)")
+    shared = shared.withColumn("common", common).where(F.col("common") > F.get(F.array(*map(F.lit, beyond)), F.col("number")))
+    hub = F.expr("first(node) over (partition by subset order by node)")
+    together = connected_components(shared.select("node", hub.alias("hub")).where("node <> hub"))
+    classes = nodes.select("node", "size", F.explode(F.array(own, own + 1)).alias("number"))
+    lists = classes.where(F.col("number") >= heavy).withColumn("component", F.lit(-1).cast("long"))
+    members = scratch.store(classes.where(F.col("number") < heavy).join(together, "node").unionByName(lists))
 
     # Groups are compared in blocks; every two blocks of a group meet once.
     blocks = members.groupBy("number", "component").agg(
@@ -261,33 +280,17 @@ def near_duplicates(
         F.count("*").alias("documents"),
     )
     members = members.join(blocks.where("documents > 1"), ["number", "component"])
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    groups = scratch.store(
-        members.groupBy("node").agg(F.collect_list(F.struct("number", "component", "blocks", "block")).alias("groups"))
-    )
-    texts = rows.join(if_small(groups), rows["doc_id"] == groups["node"]).select("doc_id", "groups", "text")
-
-    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["doc_id", "groups", "shingles"])
-
-    kind = texts.schema["groups"].dataType.simpleString()
-    sets = texts.mapInArrow(shingles_of, f"doc_id long, groups {kind}, shingles binary")
-    others = F.when(F.col("g.blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("g.blocks") - 1), lambda b: b != F.col("g.block"))
+    g = members.select("node", "number", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("block"))
     )
-    meeting = (
-        sets.select("doc_id", "shingles", F.explode("groups").alias("g"))
-        .select("doc_id", "shingles", "g", F.explode(others).alias("other"))
-        .select(
-            "doc_id", "shingles", F.col("g.number").alias("number"), F.col("g.component").alias("component"),
-            F.least("g.block", "other").alias("low"), F.greatest("g.block", "other").alias("high"),
-        )
+    places = g.withColumn("other", F.explode(others)).select(
+        "node", "number", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
+    meeting = sets.select("node", "shingles").join(places, "node")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        a, b = links_within(group["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], similar, of)
+        a, b = links_within(group["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], similar, of)
         return pd.DataFrame({"a": a, "b": b})
 
     links = meeting.groupBy("number", "component", "low", "high").applyInPandas(compare, "a long, b long")
@@ -295,9 +298,9 @@ def near_duplicates(
 
     # A node's component can be less than the node; equal sets share it.
     named = first.join(linked, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
-    result = cut_sets.select("doc_id", "n_shingles", "same").where("n_shingles > 0").join(named, "same")
+    result = named_sets.select("doc_id", "n_shingles", "same").where("n_shingles > 0").join(named, "same")
     result = result.select("doc_id", "n_shingles", "component_id").union(
-        cut_sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        named_sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     )
     result = result.checkpoint()
     scratch.remove()

@@ -139,4 +139,5 @@ def keep_good(frame: DataFrame, text: str = "text", policy: Policy = STANDARD) -
     """The rows whose text passes the policy, with their own columns."""
     own = F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("_row")
     ledger = judge(measure(frame.select(own, F.col(text).alias("_text")), "_text"))
-    return ledger.where(passes(policy)).select("_row.*")
+    # Not a filter: Spark would move that below the measurements and compute them again for every rule.
+    return ledger.select(F.explode(F.when(passes(policy), F.array("_row")))).select("col.*")
