@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day and month of one or two digits, four-digit year, hyphen separated.
-DMY_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 DMY_FORMAT = "d-M-yyyy"
 
 
@@ -48,4 +48,4 @@ def date_key(d: Column | str) -> Column:
 def date_of_key(k: Column | str) -> Column:
     """Date of an integer yyyymmdd key, or null when the key is not a valid date."""
     k = _col(k)
-    return F.try_to_date(F.lpad(k.cast("string"), 8, "0"), "yyyyMMdd")
+    return F.when(k.between(10_000_101, 99_991_231), F.try_to_date(k.cast("string"), "yyyyMMdd"))

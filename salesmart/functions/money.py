@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.schema import MAX_SALES_INTEGER_DIGITS, MONEY, WIDE_DECIMAL
 
 # Optional sign, digits, optional fraction, optional exponent; nothing else.
-SALES_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+SALES_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # An amount keeps at most 8 integer digits once rounded half away from zero to
 # cents exactly when its magnitude is below this bound.

@@ -153,9 +153,22 @@ def skew_join_many(
     how: str = "left",
     **kwargs,
 ) -> DataFrame:
-    """``skew_join`` on several key pairs, packed into one struct key."""
-    packed_big = big.withColumn("_jk", F.struct(*[F.col(a) for a, _ in keys]))
-    packed_other = other.withColumn(
-        "_jk2", F.struct(*[F.col(b).alias(a) for a, b in keys])
-    )
-    return skew_join(packed_big, packed_other, "_jk", "_jk2", how, **kwargs).drop("_jk", "_jk2")
+    """``skew_join`` on several key pairs, packed into one key.
+
+    Nulls match nulls. The key is a struct where ``other`` is broadcast; where
+    both sides are dealt out, it is JSON text with nulls written out, because
+    frequent keys are then compared with a list of values.
+    """
+    small = kwargs.pop("other_is_small", None)
+    if small is None:
+        limits = (kwargs.get("max_broadcast_rows", DEFAULT_BROADCAST_ROWS), kwargs.get("max_broadcast_bytes", DEFAULT_BROADCAST_BYTES))
+        small = is_small(other, *limits)
+
+    def packed(names: list[str]) -> Column:
+        key = F.struct(*[F.col(name).alias(f"k{i}") for i, name in enumerate(names)])
+        return key if small else F.to_json(key, {"ignoreNullFields": "false"})
+
+    packed_big = big.withColumn("_jk", packed([a for a, _ in keys]))
+    packed_other = other.withColumn("_jk2", packed([b for _, b in keys]))
+    joined = skew_join(packed_big, packed_other, "_jk", "_jk2", how, other_is_small=small, **kwargs)
+    return joined.drop("_jk", "_jk2")

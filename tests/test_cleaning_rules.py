@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from salesmart.functions.dates import parse_dmy
+from salesmart.functions.dates import date_of_key, parse_dmy
 from salesmart.functions.money import cents, parse_sales, sales_in_range
 from salesmart.functions.text import is_missing
 from salesmart.operators.clean import column_modes, normalize_columns, parse_dates, rename_clean
@@ -69,3 +70,13 @@ def test_modes_break_ties_by_smallest_value(spark):
     )
     modes = {r["column_name"]: r for r in column_modes(df, ["s", "n", "e"]).collect()}
     assert modes["s"]["s"] == "10" and modes["n"]["i"] == 9 and "e" not in modes
+
+
+def test_line_breaks_and_long_keys_are_no_amounts_or_dates(spark):
+    row = spark.range(1).select(
+        parse_sales(F.lit("12.5\n")).alias("amount"),
+        parse_dmy(F.lit("01-02-2021\n")).alias("date"),
+        date_of_key(F.lit(202101011)).alias("long_key"),
+        date_of_key(F.lit(20210101)).cast("string").alias("key"),
+    )
+    assert tuple(row.first()) == (None, None, None, "2021-01-01")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import hot_values, skew_join
+from salesmart.operators.joins import hot_values, skew_join, skew_join_many
 from salesmart.operators.keys import first_appearance_keys, number_in_order
 
 
@@ -45,3 +45,17 @@ def test_first_appearance_keys_are_dense_and_ordered(spark):
     df = spark.createDataFrame(rows * 3, "a string, o int").repartition(5)
     keyed = first_appearance_keys(df, ["a"], "o", "k").orderBy("k").collect()
     assert [(r["k"], r["a"]) for r in keyed] == [(1, "x"), (2, "y"), (3, "z"), (4, None)]
+
+
+def test_join_on_several_columns_is_the_same_without_broadcast(spark):
+    # Made-up rows: one hot pair, pairs with nulls, and text that looks like a null.
+    rows = [("hot", "x", i) for i in range(300)] + [("a", None, 1), (None, None, 2), ("null", None, 3), ("zz", "q", 4)]
+    big = spark.createDataFrame(rows, "a string, b string, v int")
+    other = spark.createDataFrame(
+        [("hot", "x", "H"), ("hot", "x", "I"), ("a", None, "A"), (None, None, "N"), ("c", "d", "C")], "c string, d string, w string"
+    )
+    for how in ("inner", "left"):
+        dealt = skew_join_many(big, other, [("a", "c"), ("b", "d")], how, max_broadcast_rows=0, buckets=5)
+        sent = skew_join_many(big, other, [("a", "c"), ("b", "d")], how)
+        plain = big.join(other, big["a"].eqNullSafe(other["c"]) & big["b"].eqNullSafe(other["d"]), how)
+        assert _rows(dealt) == _rows(sent) == _rows(plain)
