@@ -44,7 +44,7 @@ SPARE = 0.5
 #: Relative cost, in time and disk, of matching one subset and of shipping and scanning one shingle.
 SUBSET_COST, SHINGLE_COST = 2.5, 0.5
 #: The share of hash values on which shingles are counted, times the share in which similar sets may differ.
-COUNTED = 2.5
+COUNTED = 1.6
 #: Inverted lists up to this length are scanned pair by pair, longer ones as matrix columns.
 SHORT_LIST = 32
 
@@ -220,29 +220,29 @@ def near_duplicates(
         for batch in batches:
             sets = list(shingle_sets(batch.column("text").to_pylist(), words))
             names = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            some = [s[: np.searchsorted(s, counted)].view(np.int64) for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in some])]).astype(np.int32)
-            flat = pa.array(np.concatenate(some) if some else np.zeros(0, np.int64))
             columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())]
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), flat))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same", "counted"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same"])
+
+    def counted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text").to_pylist(), words)
+            some = [s[: np.searchsorted(s, counted)].view(np.int64) for s in sets]
+            owner = np.repeat(np.arange(len(some)), [len(s) for s in some])
+            flat = np.concatenate([np.zeros(0, np.int64), *some])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(flat)], names=["doc_id", "shingle"])
 
-    counting = Scratch(spark, "near-duplicates-counting")
-    with_counted = counting.store(rows.mapInArrow(name_sets, "doc_id long, n_shingles long, same binary, counted array<long>"))
-    named_sets = scratch.store(with_counted.drop("counted"))
-    filled = with_counted.where("n_shingles > 0")
+    named_sets = scratch.store(rows.mapInArrow(name_sets, "doc_id long, n_shingles long, same binary"))
+    filled = named_sets.where("n_shingles > 0")
     first = filled.groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     first = scratch.store(first)
 
     # Sets that may link at all: few of their shingles are theirs alone.
-    owners = filled.select("doc_id", F.explode("counted").alias("shingle"))
+    owners = rows.mapInArrow(counted_shingles, "doc_id long, shingle long")
     owners = owners.groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("other"))
     alone = owners.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
     may_link = F.coalesce("alone", F.lit(0)) * of <= F.col("size") * (of - similar)
     nodes = scratch.store(first.join(alone, "node", "left").where(may_link).select("node", "size"))
 
-    counting.remove()
-
     own = F.size(F.filter(F.array(*[F.lit(int(b)) for b in sizes.bounds]), lambda b: b <= F.col("size"))) - 1
     counts = {r["number"]: r["count"] for r in nodes.groupBy(own.alias("number")).count().collect()}
     heavy = first_heavy_class(counts, sizes)
