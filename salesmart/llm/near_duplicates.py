@@ -42,7 +42,7 @@ BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 500_000
 #: Subsets beyond those needed, as a share: so many of its most common subsets a set leaves out.
 SPARE = 0.5
 #: Relative cost, in time and disk, of matching one subset and of shipping and scanning one shingle.
-SUBSET_COST, SHINGLE_COST = 2.5, 0.5
+SUBSET_COST, SHINGLE_COST = 1.5, 0.5
 #: The share of hash values on which shingles are counted, times the share in which similar sets may differ.
 COUNTED = 1.6
 #: Inverted lists up to this length are scanned pair by pair, longer ones as matrix columns.
