@@ -25,7 +25,7 @@ from salesmart.functions.money import parse_sales
 from salesmart.functions.text import clean_header_name, clean_name, null_if_missing
 from salesmart.operators.validate import REASONS_COLUMN, checked_lines
 from salesmart.schema import CLEAN_OF_RAW, EXPECTED_HEADER, WIDE_DECIMAL
-from salesmart.session import materialize
+from salesmart.session import Workspace, materialize
 from salesmart.sources.exports import ORDER, header_names
 
 # Cleaned columns in output order; Source_File and Line_No identify the line.
@@ -97,7 +97,7 @@ def typed_columns() -> list[Column]:
 
 def kept_typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Valid line occurrences, typed but not yet imputed, with their input order."""
-    checked = checked_lines(lines, files)
+    checked = checked_lines(lines, files, ordered=True)
     return checked.where(F.size(REASONS_COLUMN) == 0).select(*typed_columns(), ORDER)
 
 
@@ -248,15 +248,18 @@ def mode_report(df: DataFrame, columns: Sequence[str] = IMPUTABLE) -> DataFrame:
     return base.join(F.broadcast(rendered), "column_name", "left")
 
 
-def load_and_clean_ordered(lines: DataFrame, files: DataFrame) -> DataFrame:
+def load_and_clean_ordered(
+    lines: DataFrame, files: DataFrame, space: Workspace | None = None
+) -> DataFrame:
     """Cleaned, imputed lines with the internal input-order column.
 
-    The validated, typed lines are materialized once; the null-count and mode
-    passes and the filling projection then read that copy instead of checking
-    the raw lines again.
+    The validated, typed lines are stored once; the null-count and mode
+    passes, the filling projection and all later steps then read that copy by
+    column instead of checking the raw lines again. The copy goes with
+    ``space``; without one it is a checkpoint.
     """
-    typed = materialize(kept_typed_lines(lines, files))
-    return impute_mode(typed, IMPUTABLE)
+    typed = kept_typed_lines(lines, files)
+    return impute_mode(space.store(typed) if space else materialize(typed), IMPUTABLE)
 
 
 def load_and_clean(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -89,12 +89,15 @@ def skew_join(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     other_is_small: bool | None = None,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``other`` on ``big[big_key] = other[other_key]``.
 
     ``how`` is ``inner`` or ``left``. Both key columns are kept when their
     names differ; with equal names only ``big``'s copy stays. A caller that
-    has already measured ``other`` passes ``other_is_small`` to skip the check.
+    has already measured ``other`` passes ``other_is_small`` to skip the check. Hot keys are looked for in
+    ``hot_from``, if given: a frame with ``big_key`` that costs less to read than a
+    ``big`` that is itself a join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how}")
@@ -117,7 +120,7 @@ def skew_join(
     if small is not None:
         return finish(big.join(small, cond(big, small), how))
 
-    hot = hot_values(big, big_key, hot_share)
+    hot = hot_values(big if hot_from is None else hot_from, big_key, hot_share)
     n = buckets or max(2, shuffle_partitions(big.sparkSession))
     big_hot = F.col(big_key).isin(hot) if hot else F.lit(False)
     other_hot = F.col(rkey).isin(hot) if hot else F.lit(False)
@@ -169,6 +172,8 @@ def skew_join_many(
         return key if small else F.to_json(key, {"ignoreNullFields": "false"})
 
     packed_big = big.withColumn("_jk", packed([a for a, _ in keys]))
+    if kwargs.get("hot_from") is not None:
+        kwargs["hot_from"] = kwargs["hot_from"].withColumn("_jk", packed([a for a, _ in keys]))
     packed_other = other.withColumn("_jk2", packed([b for _, b in keys]))
     joined = skew_join(packed_big, packed_other, "_jk", "_jk2", how, other_is_small=small, **kwargs)
     return joined.drop("_jk", "_jk2")

@@ -1,16 +1,11 @@
 """Dense surrogate keys 1..n in order of first appearance, without one big task.
 
-Up to ``SMALL_INPUT`` rows (checked through a bounded ``limit``) are numbered
-with one ordered window: bounded work, and deterministic because the order
-is unique; the small result is checkpointed so later joins and counts read
-it instead of recomputing it. Larger inputs take the distributed path below.
-
 A global ``row_number()`` over an unpartitioned window would send a whole
 dimension through one task. Instead rows are range-partitioned on their order
 column and sorted inside each partition; each row's position inside its
 partition comes from ``monotonically_increasing_id`` (the partition index in
 the upper bits, the position in the lower 33 bits). The range-partitioned
-result is checkpointed, because its bounds are sampled and must not change
+result is materialized, because its bounds are sampled and must not change
 between the count and the numbering. The per-partition counts (one value per
 partition) give each partition's offset.
 """
@@ -19,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import materialize, shuffle_partitions
+from salesmart.session import materialize
 
 _PART, _POS = "_part", "_pos"
-SMALL_INPUT = 100_000
+#: Rows that one range of the order holds, about; a larger input has more ranges.
+RANGE_ROWS = 250_000
 
 
 def number_in_order(
@@ -35,12 +31,13 @@ def number_in_order(
     start: int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``key`` = start, start+1, ... following ``order`` (ties must not occur)."""
+    """``df`` with ``key`` = start, start+1, ... following ``order`` (ties must not occur).
+
+    ``df`` is computed once; its rows are then read to find the ranges.
+    """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    if partitions is None and df.limit(SMALL_INPUT + 1).count() <= SMALL_INPUT:
-        numbered = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
-        return materialize(df.withColumn(key, numbered.cast("long")))
-    n = partitions or shuffle_partitions(df.sparkSession)
+    df = materialize(df)
+    n = partitions or df.count() // RANGE_ROWS + 1
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)

@@ -1,8 +1,8 @@
 """Dimensional model: four attribute dimensions, the calendar and the sales fact.
 
 All builders take the cleaned flat table with its input-order column (see
-``clean.load_and_clean_ordered``). ``build_star`` materializes that table once
-and derives the six star tables from it.
+``clean.load_and_clean_ordered``), which is stored, so each reads its own
+columns of it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from salesmart.schema import (
     STAR_TABLES,
     star_schema,
 )
-from salesmart.session import in_parallel, materialize
+from salesmart.session import in_parallel
 from salesmart.sources.exports import ORDER
 
 
@@ -158,6 +158,7 @@ def fact_sales(
             "Product_ID",
             how,
             other_is_small=small["products"],
+            hot_from=lines,
         )
     elif match_on == "attributes":
         with_customer = skew_join_many(
@@ -175,6 +176,7 @@ def fact_sales(
             [(c, f"_p_{c}") for c in PRODUCT_ATTRS],
             how,
             other_is_small=small["products"],
+            hot_from=lines,
         ).drop(*[f"_p_{c}" for c in PRODUCT_ATTRS])
     else:
         raise ValueError(f"match_on must be 'id' or 'attributes', not {match_on!r}")
@@ -219,9 +221,8 @@ class Star:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def build_star(clean_ordered: DataFrame, match_on: str = "id") -> Star:
-    """Materialize the cleaned lines once and derive the six star tables."""
-    clean = materialize(clean_ordered)
+def build_star(clean: DataFrame, match_on: str = "id") -> Star:
+    """The six star tables of stored, cleaned lines; every table reads ``clean``."""
     customers, products, shipping, regions = in_parallel(
         lambda: dim_customer(clean),
         lambda: dim_product(clean),

@@ -55,9 +55,9 @@ def failed_rules() -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
 
 
-def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw lines with file facts, input order and the array of failed rules."""
-    return with_file_facts(lines, files).withColumn(REASONS_COLUMN, failed_rules())
+def checked_lines(lines: DataFrame, files: DataFrame, ordered: bool = False) -> DataFrame:
+    """Raw lines with file facts, the array of failed rules and, if ``ordered``, input order."""
+    return with_file_facts(lines, files, ordered).withColumn(REASONS_COLUMN, failed_rules())
 
 
 def rejected_occurrences(checked: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from salesmart.operators import validate as V
 from salesmart.plans import etl as E
 from salesmart.plans import incremental as INC
 from salesmart.plans import reports as R
-from salesmart.session import materialize, scratch_location
+from salesmart.session import Workspace, materialize, scratch_location
 from salesmart.sources.exports import read_export_files, read_order_lines
 from salesmart.sources.star import load_star as summarize_star
 from salesmart.sources.star import read_star
@@ -104,7 +104,9 @@ def approx_active_customers_by_month(spark: SparkSession, folder: str) -> DataFr
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the six built star tables (materializes the cleaned lines and keys)."""
-    return M.star_summary(M.build_star(_clean_ordered(spark, folder)))
+    with Workspace(spark, "build-star") as space:
+        clean = C.load_and_clean_ordered(*_raw(spark, folder), space)
+        return materialize(M.star_summary(M.build_star(clean)))
 
 
 def _built(spark: SparkSession, folder: str, table: str, match_on: str = "id") -> DataFrame:
@@ -141,11 +143,12 @@ def fact_sales_by_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fanout_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """ID-matched fact against one row per line, over one set of dimensions."""
-    clean = materialize(_clean_ordered(spark, folder))
-    dims = (M.dim_customer(clean), M.dim_product(clean), M.dim_shipping(clean), M.dim_region(clean))
-    by_id = M.fact_sales(clean, *dims, match_on="id")
-    by_attrs = M.fact_sales(clean, *dims, match_on="attributes")
-    return Q.fanout_inflation(by_id, by_attrs)
+    with Workspace(spark, "fanout") as space:
+        clean = C.load_and_clean_ordered(*_raw(spark, folder), space)
+        dims = (M.dim_customer(clean), M.dim_product(clean), M.dim_shipping(clean), M.dim_region(clean))
+        by_id = M.fact_sales(clean, *dims, match_on="id")
+        by_attrs = M.fact_sales(clean, *dims, match_on="attributes")
+        return materialize(Q.fanout_inflation(by_id, by_attrs))
 
 
 # --- loads (each writes into a fresh folder under the checkpoint folder) -----------------
@@ -163,8 +166,10 @@ def run_etl_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star from the export lines and append it to a fresh location."""
-    star = M.build_star(_clean_ordered(spark, folder))
-    return E.append_star(spark, star, scratch_location(spark, "append-star"))
+    with Workspace(spark, "append-star-lines") as space:
+        star = M.build_star(C.load_and_clean_ordered(*_raw(spark, folder), space))
+        star.fact_sales = space.store(star.fact_sales)
+        return E.append_star(spark, star, scratch_location(spark, "append-star"))
 
 
 def etl_resume_after_stop(spark: SparkSession, folder: str, batch_size: int = 4) -> DataFrame:

@@ -39,6 +39,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Workspace:
+    """Parquet copies of intermediate results in the shared folder, removed on leaving.
+
+    Later steps read only the columns they need from such a copy, and it
+    survives lost executors.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._path, self._copies = spark, scratch_location(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the re-read DataFrame."""
+        self._copies += 1
+        path = f"{self._path}/{self._copies}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for job outputs."""
     return f"{checkpoint_dir(spark).rstrip('/')}/salesmart-{name}-{uuid.uuid4().hex}"

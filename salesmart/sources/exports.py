@@ -3,8 +3,8 @@
 Every raw line is addressed by ``(file_name, line_no)``; equal addresses are
 repeated ingests of one line. Input order, used wherever "first appearance"
 matters, is files by ``delivered_at`` then ``file_name`` (files missing from
-the manifest last), then lines by ``line_no``. It is carried as one sortable
-struct column, so no global numbering of files or lines is ever needed.
+the manifest last), then lines by ``line_no``. Where lines are grouped by it,
+it is one number: the file's rank in delivery order, then the line number.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.text import clean_header_name
 from salesmart.operators.joins import skew_join
+from salesmart.operators.keys import number_in_order
 from salesmart.schema import EXPECTED_HEADER, RAW_COLUMNS
 
 ORDER = "_input_order"
+#: Bits of the line number in the input order; the file's rank has the others.
+LINE_BITS = 36
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,18 +77,27 @@ def input_order(delivered_at: Column, file_name: Column, line_no: Column) -> Col
     )
 
 
-def with_file_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines with ``delivered_at``, ``header_ok`` (null for unlisted files) and input order.
+def with_file_facts(lines: DataFrame, files: DataFrame, ordered: bool = False) -> DataFrame:
+    """Lines with ``delivered_at`` and ``header_ok`` (null for unlisted files).
 
-    The manifest has one row per file and is normally broadcast; a manifest
-    too big to broadcast is joined with hot files salted.
+    ``ordered`` adds the input order as one number, which ranks the files
+    first; lines of unlisted files, which no load keeps, have none. The manifest
+    has one row per file and is normally broadcast; a manifest too big to
+    broadcast is joined with hot files salted.
     """
     facts = files.select(
         F.col("file_name").alias("_file"),
         F.col("delivered_at"),
         header_matches("header_line").alias("header_ok"),
     )
-    joined = skew_join(lines, facts, "file_name", "_file", "left", null_safe=False)
-    return joined.drop("_file").withColumn(
-        ORDER, input_order(F.col("delivered_at"), F.col("file_name"), F.col("line_no"))
+    if ordered:
+        facts = facts.withColumn("_undated", F.col("delivered_at").isNull())
+        facts = number_in_order(facts, ["_undated", "delivered_at", "_file"], "_rank").drop("_undated")
+    joined = skew_join(lines, facts, "file_name", "_file", "left", null_safe=False).drop("_file")
+    if not ordered:
+        return joined
+    line = F.coalesce("line_no", F.lit(0))
+    order = F.when(line < 2**LINE_BITS, F.shiftleft("_rank", LINE_BITS) + line).otherwise(
+        F.raise_error(F.concat(F.lit("line number too large in file "), "file_name")).cast("long")
     )
+    return joined.withColumn(ORDER, order).drop("_rank")
