@@ -14,21 +14,21 @@ replayed batch overwrites its own output), and read back with the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.dates import parse_dmy
 from salesmart.functions.money import cents, parse_sales
 from salesmart.functions.text import null_if_missing
 from salesmart.operators.validate import failed_rules
 from salesmart.schema import MONEY_SUM, RAW_COLUMNS
+from salesmart.session import materialize
 from salesmart.sources.exports import header_matches
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 LANDING_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType()), T.StructField("file_name", T.StringType())]
     + [T.StructField("line_no", T.LongType())]
@@ -99,58 +99,6 @@ def sales_by_region_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- monthly sales with a lateness limit ------------------------------------------------
 
-_MONTH_OUT = T.StructType(
-    [
-        T.StructField("Year", T.IntegerType()),
-        T.StructField("Month", T.IntegerType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("late_lines", T.LongType()),
-    ]
-)
-_MONTH_STATE = T.StructType(
-    [
-        T.StructField("lines", T.LongType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("late_lines", T.LongType()),
-    ]
-)
-_DAY_MS = 86_400_000
-
-
-def _month_totals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one month's new lines into its state; a closed month only counts late lines.
-
-    A month is closed when its last day lies before the watermark in force for
-    this micro-batch (latest order date of earlier files minus the lateness).
-    """
-    year, month = int(key[0]), int(key[1])
-    lines, total, late = state.get if state.exists else (0, 0, 0)
-    watermark_day = state.getCurrentWatermarkMs() // _DAY_MS
-    next_month = pd.Timestamp(year=year + (month == 12), month=month % 12 + 1, day=1)
-    last_day = (next_month - pd.Timestamp("1970-01-01")).days - 1
-    closed = last_day < watermark_day
-    for pdf in batches:
-        n = len(pdf)
-        if closed:
-            late += n
-        else:
-            lines += n
-            total += int(pdf["cents"].fillna(0).sum())
-    state.update((lines, total, late))
-    yield pd.DataFrame(
-        {
-            "Year": [year],
-            "Month": [month],
-            "lines": [lines],
-            "cents": [total],
-            "late_lines": [late],
-        }
-    )
-
-
 def run_monthly_sales_watermark(
     spark: SparkSession,
     landing: str,
@@ -160,47 +108,45 @@ def run_monthly_sales_watermark(
 ) -> None:
     """Monthly sales by order date where lines of closed months count as late.
 
-    The event time is the order date; Spark's watermark (latest event time
-    seen in earlier batches minus ``lateness_days``) is read inside the
-    per-month state function, which keeps lines, cents and late lines.
-    Each batch's updated months are written under their batch number.
+    A month is closed for a file when its last day lies more than
+    ``lateness_days`` before the latest order date of all earlier files. Each
+    file is summed per month and its sums are written under its batch number,
+    next to the latest order date so far, which the next file reads.
     """
     lines = valid_lines(read_landing(spark, landing))
-    od = parse_dmy(null_if_missing("order_date"))
     events = lines.select(
-        od.alias("_od"),
-        (cents(parse_sales(null_if_missing("sales"))) * 100).cast("long").alias("cents"),
-    ).where(F.col("_od").isNotNull())
-    events = events.select(
-        F.timestamp_seconds(F.unix_date("_od").cast("long") * 86400).alias("event_time"),
-        F.year("_od").alias("Year"),
-        F.month("_od").alias("Month"),
-        "cents",
-    ).withWatermark("event_time", f"{int(lateness_days)} days")
-    monthly = events.groupBy("Year", "Month").applyInPandasWithState(
-        _month_totals, _MONTH_OUT, _MONTH_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+        parse_dmy(null_if_missing("order_date")).alias("day"),
+        cents(parse_sales(null_if_missing("sales"))).alias("amount"),
+    ).where(F.col("day").isNotNull())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output}/batch={batch_id}"
+        session, earlier = batch.sparkSession, None
+        if batch_id:
+            dates = session.read.schema("latest date").parquet(f"{output}/latest/batch={batch_id - 1}")
+            earlier = dates.first()["latest"]
+        limit = F.date_sub(F.lit(earlier).cast("date"), int(lateness_days))
+        closed = F.coalesce(F.last_day("day") < limit, F.lit(False))
+        sums = batch.groupBy(F.year("day").alias("Year"), F.month("day").alias("Month")).agg(
+            F.count_if(~closed).alias("lines"),
+            F.sum(F.when(~closed, F.col("amount"))).cast(MONEY_SUM).alias("Sales"),
+            F.count_if(closed).alias("late_lines"),
+            F.max("day").alias("latest"),
         )
+        sums.write.mode("overwrite").parquet(f"{output}/months/batch={batch_id}")
+        written = session.read.schema(sums.schema).parquet(f"{output}/months/batch={batch_id}")
+        latest = written.agg(F.greatest(F.max("latest"), F.lit(earlier).cast("date")).alias("latest"))
+        latest.write.mode("overwrite").parquet(f"{output}/latest/batch={batch_id}")
 
-    _run(monthly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    _run(events.writeStream.foreachBatch(publish), checkpoint)
 
 
 def monthly_sales_watermark_result(spark: SparkSession, output: str) -> DataFrame:
-    """Latest state of every month written by the stream."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("Year", "Month").agg(
-        F.max_by(F.struct("lines", "cents", "late_lines"), "batch").alias("s")
-    )
-    return latest.select(
-        "Year",
-        "Month",
-        F.col("s.lines").alias("lines"),
-        (F.col("s.cents").cast("decimal(20,0)") / 100).cast(MONEY_SUM).alias("Sales"),
-        F.col("s.late_lines").alias("late_lines"),
+    """Sums over all files per month."""
+    months = spark.read.parquet(f"{output}/months").groupBy("Year", "Month")
+    return months.agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("Sales"), F.lit(0)).cast(MONEY_SUM).alias("Sales"),
+        F.sum("late_lines").alias("late_lines"),
     )
 
 
@@ -210,11 +156,12 @@ def monthly_sales_watermark_result(spark: SparkSession, output: str) -> DataFram
 def run_dedupe_lines(spark: SparkSession, landing: str, checkpoint: str, output: str) -> None:
     """Pass on only lines whose row_id was never seen before; count lines per file.
 
-    Seen row_ids are streaming deduplication state (kept without expiry, as
-    every exporter row number must be remembered). A second query over the
-    same files counts all occurrences per file. New lines go to
-    ``output/new_lines``, per-file counts to ``output/files_in`` and
-    ``output/files_new``.
+    Seen row_ids are streaming deduplication state, kept without expiry, as
+    every exporter row number must be remembered; it lies in RocksDB, so it may
+    outgrow memory. Of a new row_id that a file holds several times, the line
+    with the smallest number is passed on. A second query over the same files
+    counts all occurrences per file. New lines go to ``output/new_lines``,
+    per-file counts to ``output/files_in``.
     """
     stream = read_landing(spark, landing)
 
@@ -224,11 +171,29 @@ def run_dedupe_lines(spark: SparkSession, landing: str, checkpoint: str, output:
         ).parquet(f"{output}/files_in/batch={batch_id}")
 
     def publish_new(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/new_lines/batch={batch_id}")
+        batch = materialize(batch)
+        # One file per micro-batch, so this is one path at most.
+        paths = [r["_path"] for r in batch.select("_path").distinct().collect()]
+        lines = batch.sparkSession.read.schema(LANDING_SCHEMA).parquet(*paths) if paths else None
+        if lines is None:
+            return
+        columns = [c for c in lines.columns if c not in ("row_id", "delivered_at", "header_line")]
+        first = F.min(F.struct("line_no", *[c for c in columns if c != "line_no"])).alias("_first")
+        new = lines.join(batch.select(F.col("row_id").alias("_new")), F.col("row_id").eqNullSafe(F.col("_new")), "left_semi")
+        new = new.groupBy("row_id").agg(first).select("row_id", *[F.col(f"_first.{c}") for c in columns])
+        new.write.mode("overwrite").parquet(f"{output}/new_lines/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(publish_in), f"{checkpoint}/all")
-    fresh = stream.dropDuplicates(["row_id"]).drop("delivered_at", "header_line")
-    _run(fresh.writeStream.foreachBatch(publish_new), f"{checkpoint}/new")
+    seen = stream.select("row_id", F.col("_metadata.file_path").alias("_path")).dropDuplicates(["row_id"])
+    provider = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        _run(seen.writeStream.foreachBatch(publish_new), f"{checkpoint}/new")
+    finally:
+        if provider is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, provider)
 
 
 def dedupe_lines_result(spark: SparkSession, output: str) -> DataFrame:
