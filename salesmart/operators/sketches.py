@@ -3,13 +3,13 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
 Greenwald-Khanna sketch behind ``percentile_approx``; both merge partial
 states, so a hot group never needs its values in one place. Frequent products
-are found with the heavy-hitter pass behind ``DataFrame.stat.freqItems``
-(bounded number of counters per task) and then counted exactly with a pruned
-second scan restricted to the few candidates.
+come from the frequent-items sketch behind ``approx_top_k``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from salesmart.operators.joins import skew_join
 DISTINCT_RSD = 0.01
 # Rank accuracy of percentile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch for each key that may be reported.
+COUNTERS_PER_KEY = 100
 
 
 def approx_distinct_orders(fact: DataFrame) -> DataFrame:
@@ -85,22 +87,19 @@ def approx_frequent_products(
 ) -> DataFrame:
     """Product keys on at least ``must_share`` of fact rows, none below ``never_below``.
 
-    Candidates come from a heavy-hitter pass with support ``never_below`` (at
-    most ``1 / never_below`` of them); their rows are then counted exactly in a
-    scan filtered to the candidates, and kept from the midpoint share up.
+    One aggregation counts the rows and keeps the counters of the most frequent
+    products; keys are kept from the midpoint of both shares up.
     """
-    keyed = fact.where(F.col("product_key").isNotNull()).select("product_key")
-    row = keyed.stat.freqItems(["product_key"], support=never_below).first()
-    candidates = [v for v in (row[0] if row else []) if v is not None]
-    n = keyed.count()
-    threshold = (must_share + never_below) / 2 * n
-    counted = (
-        keyed.where(F.col("product_key").isin(candidates))
-        .groupBy("product_key")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
+    most = math.ceil(1 / never_below)
+    counted = fact.where(F.col("product_key").isNotNull()).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.expr(f"approx_top_k(product_key, {most}, {COUNTERS_PER_KEY * most})").alias("_top"),
     )
-    return counted.where(F.col("est_rows") >= F.lit(threshold)).select(
-        F.col("product_key").cast("bigint"), "est_rows"
+    threshold = (must_share + never_below) / 2
+    return (
+        counted.select("_rows", F.inline("_top"))
+        .where(F.col("count") >= threshold * F.col("_rows"))
+        .select(F.col("item").cast("bigint").alias("product_key"), F.col("count").cast("double").alias("est_rows"))
     )
 
 

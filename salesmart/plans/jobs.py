@@ -20,7 +20,7 @@ from salesmart.plans import etl as E
 from salesmart.plans import incremental as INC
 from salesmart.plans import reports as R
 from salesmart.session import Workspace, materialize, scratch_location
-from salesmart.sources.exports import read_export_files, read_order_lines
+from salesmart.sources.exports import read_export_files, read_order_lines, read_table
 from salesmart.sources.star import load_star as summarize_star
 from salesmart.sources.star import read_star
 from salesmart.sources.star import sql_source as run_sql
@@ -329,15 +329,9 @@ def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
-    star = read_star(spark, folder)
-    tables = {
-        "fact_sales": star.fact_sales,
-        "dim_customer": star.dim_customer,
-        "dim_date": star.dim_date,
-        "dim_product": star.dim_product,
-        "dim_region": star.dim_region,
-    }
-    return R.table_preview(tables)
+    """First rows of five star tables, with the column names they are stored under."""
+    names = ("fact_sales", "dim_customer", "dim_date", "dim_product", "dim_region")
+    return R.table_preview({name: read_table(spark, folder, name) for name in names})
 
 
 def sales_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:

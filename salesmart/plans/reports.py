@@ -392,22 +392,37 @@ def monthly_sales_by_region(fact: DataFrame, regions: DataFrame, dates: DataFram
     )
 
 
-def yoy_sales_by_category(fact: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales per category and year against the same category's previous year."""
-    sums = (
-        fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key", "order_date_key")
-        .agg(F.sum("sales").alias("_sales"))
-    )
+def category_year_sales(
+    fact: DataFrame, products: DataFrame, dates: DataFrame, regions: DataFrame | None = None
+) -> DataFrame:
+    """Sales (``_sales``) per category and year, and per region if places are given.
+
+    The calendar and the places have a fixed size and are joined first, so the
+    fact is summed to products by year before it meets the growing product table.
+    """
+    days = dates.select(F.col("date_key").alias("_dk"), "year")
+    rows = fact.where(F.col("product_key").isNotNull())
+    rows = rows.join(days, rows["order_date_key"] == days["_dk"])
+    by = ["year"]
+    if regions is not None:
+        places = regions.where(F.col("region").isNotNull())
+        places = places.select(F.col("region_key").alias("_rk"), "region")
+        rows = rows.join(places, rows["region_key"] == places["_rk"])
+        by.append("region")
+    sums = rows.groupBy("product_key", *by).agg(F.sum("sales").alias("_sales"))
     cats = products.where(F.col("category").isNotNull()).select(
         F.col("product_key").alias("_pk"), "category"
     )
-    days = dates.select(F.col("date_key").alias("_dk"), "year")
-    yearly = (
-        sums.join(cats, sums["product_key"] == cats["_pk"])
-        .join(days, sums["order_date_key"] == days["_dk"])
-        .groupBy(F.col("category").alias("Category"), F.col("year").cast("int").alias("Year"))
-        .agg(money(F.sum("_sales")).alias("Sales"))
+    joined = sums.join(cats, sums["product_key"] == cats["_pk"])
+    return joined.groupBy("category", *by).agg(F.sum("_sales").alias("_sales"))
+
+
+def yoy_sales_by_category(fact: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales per category and year against the same category's previous year."""
+    yearly = category_year_sales(fact, products, dates).select(
+        F.col("category").alias("Category"),
+        F.col("year").cast("int").alias("Year"),
+        money("_sales").alias("Sales"),
     )
     prior = yearly.select(
         "Category", (F.col("Year") + 1).alias("Year"), F.col("Sales").alias("prior_sales")
@@ -550,28 +565,8 @@ def sales_rollup_region_category_year(
     fact: DataFrame, regions: DataFrame, products: DataFrame, dates: DataFrame
 ) -> DataFrame:
     """Sales at (region, category, year), (region, category), (region) and grand total."""
-    sums = (
-        fact.where(
-            F.col("region_key").isNotNull()
-            & F.col("product_key").isNotNull()
-            & F.col("order_date_key").isNotNull()
-        )
-        .groupBy("region_key", "product_key", "order_date_key")
-        .agg(F.sum("sales").alias("_sales"))
-    )
-    places = regions.where(F.col("region").isNotNull()).select(
-        F.col("region_key").alias("_rk"), "region"
-    )
-    cats = products.where(F.col("category").isNotNull()).select(
-        F.col("product_key").alias("_pk"), "category"
-    )
-    days = dates.select(F.col("date_key").alias("_dk"), "year")
-    joined = (
-        sums.join(places, sums["region_key"] == places["_rk"])
-        .join(cats, sums["product_key"] == cats["_pk"])
-        .join(days, sums["order_date_key"] == days["_dk"])
-    )
-    rolled = joined.rollup("region", "category", "year").agg(
+    sums = category_year_sales(fact, products, dates, regions)
+    rolled = sums.rollup("region", "category", "year").agg(
         money(F.sum("_sales")).alias("Sales"),
         F.grouping_id("region", "category", "year").alias("_gid"),
     )

@@ -7,6 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import parse_dmy
+from salesmart.functions.text import is_missing
 from salesmart.operators import sketches as S
 from salesmart.sources.exports import read_order_lines
 from salesmart.sources.star import read_star
@@ -34,10 +36,14 @@ def test_distinct_orders_within_five_percent(star):
 
 def test_active_customers_within_five_percent(spark, data_root):
     lines = read_order_lines(spark, f"{data_root}/sf0.01")
-    got = S.approx_active_customers_by_month(lines).collect()
-    assert got
-    for r in got:
-        assert r["customers_estimate"] > 0
+    day, known = parse_dmy("order_date"), ~is_missing("customer_id")
+    months = lines.where(known & day.isNotNull()).groupBy(F.year(day).alias("y"), F.month(day).alias("m"))
+    exact = {(r["y"], r["m"]): r["n"] for r in months.agg(F.count_distinct("customer_id").alias("n")).collect()}
+    found = S.approx_active_customers_by_month(lines).collect()
+    got = {(r["Year"], r["Month"]): r["customers_estimate"] for r in found}
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        assert abs(got[month] - n) <= 0.05 * n
 
 
 def test_quantiles_have_rank_within_bound(star):
