@@ -16,8 +16,11 @@ from salesmart.operators import model as M
 from salesmart.operators import quality as Q
 from salesmart.operators import sketches as S
 from salesmart.operators import validate as V
+from salesmart.plans import analysis as A
+from salesmart.plans import dashboard as D
 from salesmart.plans import etl as E
 from salesmart.plans import incremental as INC
+from salesmart.plans import repair as P
 from salesmart.plans import reports as R
 from salesmart.session import Workspace, materialize, scratch_location
 from salesmart.sources.exports import read_export_files, read_order_lines, read_table
@@ -192,6 +195,17 @@ def upsert_star_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard figure after merging the export lines into the stored star."""
+    lines, files = _raw(spark, folder)
+    return D.refresh_dashboard(spark, lines, files, read_star(spark, folder), scratch_location(spark, "refresh"))
+
+
+def repair_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a repaired copy of the stored star to a fresh location; returns what changed."""
+    return P.repair_star(spark, read_star(spark, folder), scratch_location(spark, "repaired"))
+
+
 def sql_source(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Any SQL over the stored star's six tables (default: sales per region and year)."""
     default = (
@@ -400,6 +414,26 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return R.order_size_distribution(read_star(spark, folder).fact_sales)
 
 
+# --- stored star: analyses ------------------------------------------------------------
+
+
+def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return A.customer_retention_by_cohort(star.fact_sales, star.dim_customer, star.dim_date)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs that orders share (stores the products of each order first)."""
+    star = read_star(spark, folder)
+    return A.products_bought_together(star.fact_sales, star.dim_product)
+
+
+def forecast_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly forecast per region (stores the monthly sums first)."""
+    star = read_star(spark, folder)
+    return A.forecast_monthly_sales(star.fact_sales, star.dim_region, star.dim_date)
+
+
 # --- approximate and sampled ------------------------------------------------------------
 
 

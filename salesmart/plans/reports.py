@@ -480,14 +480,11 @@ def month_over_month_growth(fact: DataFrame, dates: DataFrame) -> DataFrame:
     ).orderBy("Year", "Month")
 
 
-def new_and_active_customers_by_month(
-    fact: DataFrame, customers: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """Distinct ordering customers per month and how many ordered for the first time.
+def customer_months(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """Distinct (customer_id, ym) of all orders; ``ym`` is the order month as yyyymm.
 
-    Customer IDs pool their surrogate keys. Work is on distinct
-    (key, order day) pairs, then distinct (ID, month) pairs, so a customer
-    with many lines costs one row per month.
+    Customer IDs pool their surrogate keys. Work is on distinct (key, order day)
+    pairs, so a customer with many lines costs one row per day at most.
     """
     pairs = (
         fact.where(F.col("customer_key").isNotNull())
@@ -498,12 +495,19 @@ def new_and_active_customers_by_month(
         F.col("customer_key").alias("_ck"), "customer_id"
     )
     days = dates.select(F.col("date_key").alias("_dk"), "year", "month")
-    months = (
+    return (
         skew_join(pairs, ids, "customer_key", "_ck", "inner", null_safe=False)
         .join(days, F.col("order_date_key") == days["_dk"])
         .select("customer_id", (F.col("year") * 100 + F.col("month")).alias("ym"))
         .distinct()
     )
+
+
+def new_and_active_customers_by_month(
+    fact: DataFrame, customers: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Distinct ordering customers per month and how many ordered for the first time."""
+    months = customer_months(fact, customers, dates)
     first = months.groupBy("customer_id").agg(F.min("ym").alias("first_ym"))
     flagged = months.join(first, "customer_id").select(
         "ym", (F.col("ym") == F.col("first_ym")).alias("is_new")
