@@ -26,6 +26,7 @@ CONTAINERS = frozenset("html body ul ol dl table article section div main".split
 
 #: Elements and names of classes, ids and roles that aren't part of an article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select dialog menu svg template head object canvas".split()) | RAW
+NEVER_ASIDE = frozenset(["body", "main", "article"])
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar "
@@ -52,9 +53,13 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The page's elements. Unclosed, misplaced and cut-off tags are taken as browsers roughly do."""
+    """The page's elements. Unclosed, misplaced and cut-off tags are taken as browsers roughly do.
+
+    A telltale name makes an element an aside only if it holds at most half of the page's text.
+    """
     root = Node("html")
     path = [root]
+    inside: list[tuple[Node, Node]] = []  # every element and the one around it, outer ones first
     at = 0
     while tag := _TAG.search(html, at):
         if tag.start() > at:
@@ -83,8 +88,11 @@ def parse(html: str) -> Node:
                     break
         names = " ".join(" ".join(filter(None, n)) for n in _NAMES.findall(tag[3])) if tag[3] else ""
         node = Node(name, names)
-        node.aside = name in ASIDE_TAGS or bool(names) and not ASIDE_NAMES.isdisjoint(w.lower() for w in _WORDS.findall(names))
+        node.aside = name in ASIDE_TAGS or (
+            bool(names) and name not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(w.lower() for w in _WORDS.findall(names))
+        )
         path[-1].content.append(node)
+        inside.append((node, path[-1]))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
@@ -92,9 +100,22 @@ def parse(html: str) -> Node:
             path.append(node)
     if at < len(html):
         path[-1].content.append(html[at:])
+    if any(node.aside and node.tag not in ASIDE_TAGS for node, _ in inside):
+        _keep_bulk(root, inside)
     return root
 
 
+def _keep_bulk(root: Node, inside: list[tuple[Node, Node]]) -> None:
+    """Elements that are asides by name alone, but hold most of the page's text, are none."""
+    held = {id(node): sum(len(c.strip()) for c in node.content if isinstance(c, str)) for node, _ in [(root, root), *inside]}
+    for node, around in reversed(inside):
+        if node.tag not in ASIDE_TAGS:
+            held[id(around)] += held[id(node)]
+    for node, _ in inside:
+        if node.aside and node.tag not in ASIDE_TAGS and 2 * held[id(node)] > held[id(root)]:
+            node.aside = False
+
+
 def blocks(node: Node, within_article: bool = False) -> list[str]:
     """The text of an element by block, white space as one space, without what isn't article.
 

@@ -162,3 +162,17 @@ def test_main_text_of_pages(spark):
     assert {found[200 + i] for i in range(3)} == {"deep"}
     assert main_text.main_texts(frame.limit(0)).count() == 0
     assert not re.search("reader|news|Menu", " ".join(found.values()))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><div><p>{}</p></div><div class=sidebar>news</div>",
+        "<body><div id='page-with-header'><div class=header>Site</div><p>{}</p></div>",
+        "<body><article class='post comment-open'><p>{}</p></article><div class=comments>first</div>",
+    ],
+)
+def test_names_of_large_elements_hide_no_text(spark, page):
+    texts = [f"story {i} of a long day by the sea" for i in range(3)]
+    frame = spark.createDataFrame([(t, f"http://a.example/{i}", page.format(t)) for i, t in enumerate(texts)], "own string, url string, html string")
+    assert all(r["text"] == r["own"] for r in main_text.main_texts(frame).collect())
