@@ -1,166 +1,116 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from one template. A few pages of each host are
-aligned by simple tree matching: nodes that match with equal text belong to the
-template, those whose text differs are slots that content fills. The slot
-that holds most of the differing text, without menus, adverts and the like, is
-the host's wrapper, and every page of the host is read through it.
+Pages of one host are made from templates. The texts at each place of a page
+are counted over all pages of the host: those equal on nearly all of them
+belong to the template, the others are content. A page's main text is what the
+lowest element around all its content holds, without menus, adverts and the
+like.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.host_reputation import url_parts
-from salesmart.llm.page_tree import INLINE, Node, blocks, parse
+from salesmart.llm.page_tree import Block, Place, blocks, parse
 from salesmart.llm.stored import if_small
 from salesmart.session import materialize
 
-#: Pages per host that its wrapper is induced from.
-PAGES_PER_HOST = 8
-#: A slot must hold this share of its parent's differing text to be preferred to the parent.
-SHARE = 0.7
-ARTICLES = frozenset(["article", "main"])
-#: Elements nested deeper than this count as text of the one around them when templates are compared.
-DEPTH = 60
-
-
-def _frame(node: Node, depth: int = 0) -> Node:
-    """Block elements alone; neighbours of one label count as one, with their texts together."""
-    if depth == DEPTH:
-        return Node(node.tag, node.names, [" ".join(blocks(node))], node.aside)
-    out = Node(node.tag, node.names, [], node.aside)
-    texts: list[str] = []
-    for child in node.content:
-        if isinstance(child, str):
-            texts.append(child.strip())
-        elif child.tag in INLINE and not child.aside:
-            inner = _frame(child, depth + 1)
-            texts.append(inner.content[0])
-            out.content += inner.content[1:]
-        else:
-            inner = _frame(child, depth + 1)
-            if len(out.content) and out.content[-1].label == inner.label:
-                out.content[-1].content[0] += " " + inner.content[0]
-                out.content[-1].content += inner.content[1:]
+#: Text on this share of the distinct pages with one template belongs to the template.
+NEARLY_ALL = 0.9
+#: Distinct pages it takes to tell a template from chance.
+LEAST_PAGES = 5
+#: Elements that can be around a whole article.
+AROUND = frozenset("html body main article section div td center".split())
+
+
+def _hash(*parts: object) -> int:
+    return int.from_bytes(blake2b("\n".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _keys(page: list[Block]) -> dict[int, int]:
+    """By path, a hash of the path and all text that the page has there."""
+    texts: dict[int, list[str]] = defaultdict(list)
+    for block in page:
+        texts[block.place.path].append(block.text)
+    return {path: _hash(path, *own) for path, own in texts.items()}
+
+
+def _lowest_around(content: list[Block]) -> Place | None:
+    """The lowest element that holds all blocks but mere links, or all of them if there is nothing else."""
+    around = None
+    for block in [b for b in content if not b.links] or content:
+        place = block.place
+        while around and place is not around:
+            if place.depth >= around.depth:
+                place = place.above
             else:
-                out.content.append(inner)
-    out.content.insert(0, " ".join(filter(None, texts)))
-    return out
-
-
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that match in order under matching parents, and the pairs."""
-    if a.label != b.label:
-        return 0, []
-    left, right = a.elements, b.elements
-    best: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            options = [best[i][j + 1], best[i + 1][j]]
-            size, pairs = match(x, y)
-            if size:
-                options.append((best[i][j][0] + size, (pairs, best[i][j][1])))
-            best[i + 1][j + 1] = max(options, key=lambda o: o[0])
-    size, chain = best[-1][-1]
-    found = [(a, b)]
-    while chain:
-        pairs, chain = chain
-        found += pairs
-    return size + 1, found
-
-
-def induce(pages: list[str]) -> list[tuple[str, str]]:
-    """The path of labels to the slot that holds the content of pages with one template.
-
-    Equal pages count once. A single page has no template to compare with; all
-    its text then counts as differing.
+                around = around.above
+        around = place
+    while around and around.tag not in AROUND and around.above:
+        around = around.above
+    return around
+
+
+def _within(place: Place | None, around: Place) -> bool:
+    while place and place.depth > around.depth:
+        place = place.above
+    return place is around
+
+
+def extract(html: str, template: frozenset[int]) -> str:
+    """The main text of a page, given the keys of its template's texts.
+
+    If ``article`` or ``main`` elements hold at least half of the content, only they are read.
     """
-    trees = [_frame(parse(p)) for p in dict.fromkeys(pages)]
-    if not trees:
-        return []
-    differing: Counter[int] = Counter()  # by node of the first tree
-    for other in trees[1:] or [Node("html", content=[""])]:
-        _, pairs = match(trees[0], other)
-        same = {id(x) for x, y in pairs if x.content[0] == y.content[0]} if len(trees) > 1 else set()
-        todo = [trees[0]]
-        while todo:
-            node = todo.pop()
-            if not node.aside:
-                differing[id(node)] += 0 if id(node) in same else len(node.content[0])
-                todo += node.elements
-
-    def mass(node: Node) -> int:
-        return 0 if node.aside else differing[id(node)] + sum(mass(child) for child in node.elements)
-
-    node, path = trees[0], []
-    while node.tag not in ARTICLES:
-        inner = [c for c in node.elements if c.elements or c.tag in ARTICLES]
-        heaviest = max(inner, key=mass, default=None)
-        if heaviest is None or mass(heaviest) < max(1, SHARE * mass(node)):
-            break
-        node = heaviest
-        path.append(node.label)
-    return path
-
-
-def extract(html: str, wrapper: list[tuple[str, str]]) -> str:
-    """The main text of a page: what lies at the wrapper's path, or all but asides where that leads nowhere."""
-    page = parse(html)
-    found = [page]
-    for label in wrapper:
-        found = [child for node in found for child in _below(node) if child.label == label]
-    return "\n".join(line for node in found or [page] for line in blocks(node, within_article=bool(found)))
-
-
-def _below(node: Node) -> Iterator[Node]:
-    """Child elements, seen through unclosed inline ones."""
-    todo = node.elements[::-1]
-    while todo:
-        child = todo.pop()
-        if child.tag in INLINE and not child.aside:
-            todo += child.elements[::-1]
-        else:
-            yield child
-
-
-@lru_cache(maxsize=10_000)
-def _labels(wrapper: str | None) -> list[tuple[str, str]]:
-    return [tuple(line.split("\t")) for line in wrapper.split("\n")] if wrapper else []
+    page = blocks(parse(html))
+    keys = _keys(page)
+    content = [b for b in page if keys[b.place.path] not in template]
+    if 2 * sum(len(b.text) for b in content if b.place.article) >= sum(len(b.text) for b in content):
+        page, content = ([b for b in some if b.place.article] or some for some in (page, content))
+    around = _lowest_around(content)
+    return "\n".join(b.text for b in page if _within(b.place, around)) if around else ""
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """Keys of the texts on nearly all distinct pages of each ``site``; pages with equal texts count once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(_keys(blocks(parse(html))).values()) for html in batch.column("html").to_pylist()]
+            columns = [batch.column("site"), pa.array([_hash(*keys) for keys in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["site", "page", "keys"])
+
+    read_pages = pages.where("html is not null").mapInArrow(read, "site long, page long, keys array<long>")
+    distinct = materialize(read_pages.dropDuplicates(["site", "page"]))
+    sizes = materialize(distinct.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
+    counts = distinct.select("site", F.explode("keys").alias("key")).groupBy("site", "key").count().where(F.col("count") >= LEAST_PAGES)
+    common = counts.join(if_small(sizes), "site").where(F.col("count") >= NEARLY_ALL * F.col("pages"))
+    return materialize(common.groupBy("site").agg(F.collect_list("key").alias("template")))
 
 
 def main_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Add ``text``, the main text of column ``html``; a null page or one without text gives an empty string.
 
-    Pages without a host in their URL share one wrapper. Rows stay as they are,
-    repeated ones too; a column already named ``text`` is replaced.
+    Pages without a host in their URL count as one host's. Rows stay as they
+    are, repeated ones too; a column already named ``text`` is replaced.
     """
     host, _ = url_parts(F.col(url))
-    # The page of least hash in each of a few draws: at most that many pages of a host leave any task.
-    draw = F.struct(F.xxhash64(html).alias("hash"), F.col(html).alias("html"))
-    drawn = pages.where(F.col(html).isNotNull()).select(host.alias("host"), F.pmod(F.xxhash64(html, F.lit(1)), F.lit(PAGES_PER_HOST)).alias("n"), draw.alias("page"))
-    drawn = drawn.groupBy("host", "n").agg(F.min_by("page", "page.hash").alias("page")).select("host", "page.html")
-
-    def wrapper_of(group: pd.DataFrame) -> pd.DataFrame:
-        path = induce(sorted(group["html"]))
-        return pd.DataFrame({"host": group["host"][:1], "wrapper": "\n".join("\t".join(label) for label in path)})
-
-    wrappers = materialize(drawn.groupBy("host").applyInPandas(wrapper_of, "host string, wrapper string"))
     own = [c for c in pages.columns if c != "text"]
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(html).alias("html"), host.alias("host"))
-    rows = rows.join(if_small(wrappers), "host", "left").select("row", "html", "wrapper")
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(html).alias("html"), F.xxhash64(host).alias("site"))
+    templates = _templates(rows.select("site", "html"))
+    rows = rows.join(if_small(templates), "site", "left").select("row", "html", "template")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True)
-            texts = [extract(page, _labels(wrapper)) if page else "" for page, wrapper in both]
+            both = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
+            texts = [extract(page, frozenset(template or ())) if page else "" for page, template in both]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"

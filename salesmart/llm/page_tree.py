@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from zlib import crc32
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_DIGITS = re.compile("[0-9]+")
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,7 +28,9 @@ CONTAINERS = frozenset("html body ul ol dl table article section div main".split
 
 #: Elements and names of classes, ids and roles that aren't part of an article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select dialog menu svg template head object canvas".split()) | RAW
-NEVER_ASIDE = frozenset(["body", "main", "article"])
+ARTICLES = frozenset(["article", "main"])
+NEVER_ASIDE = ARTICLES | {"body"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar "
@@ -47,9 +51,11 @@ class Node:
     def label(self) -> tuple[str, str]:
         return self.tag, self.names
 
-    @property
-    def elements(self) -> list[Node]:
-        return [c for c in self.content if isinstance(c, Node)]
+
+def _sounds_aside(names: str) -> bool:
+    """Whether a word of the names, or a whole name such as ``side-bar``, is telltale."""
+    words = _WORDS.findall(names) + names.replace("-", "").replace("_", "").split()
+    return not ASIDE_NAMES.isdisjoint(w.lower() for w in words)
 
 
 def parse(html: str) -> Node:
@@ -86,11 +92,10 @@ def parse(html: str) -> Node:
                     break
                 if path[depth].tag in CONTAINERS:
                     break
-        names = " ".join(" ".join(filter(None, n)) for n in _NAMES.findall(tag[3])) if tag[3] else ""
+        # Numbers in names tell pages apart, not their templates.
+        names = _DIGITS.sub("0", " ".join(" ".join(filter(None, n)) for n in _NAMES.findall(tag[3]))) if tag[3] else ""
         node = Node(name, names)
-        node.aside = name in ASIDE_TAGS or (
-            bool(names) and name not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(w.lower() for w in _WORDS.findall(names))
-        )
+        node.aside = name in ASIDE_TAGS or bool(names) and name not in NEVER_ASIDE and _sounds_aside(names)
         path[-1].content.append(node)
         inside.append((node, path[-1]))
         if name in RAW:
@@ -116,37 +121,63 @@ def _keep_bulk(root: Node, inside: list[tuple[Node, Node]]) -> None:
             node.aside = False
 
 
-def blocks(node: Node, within_article: bool = False) -> list[str]:
-    """The text of an element by block, white space as one space, without what isn't article.
+@dataclass(eq=False, slots=True)
+class Place:
+    """A block element on the way to a text; ``path`` is a hash of its labels from the root on."""
+
+    tag: str
+    path: int
+    depth: int
+    above: Place | None
+    article: bool
+
+
+@dataclass(slots=True)
+class Block:
+    """A line of text, where it stands, and whether it is a mere list of links."""
 
-    Within an article, its own ``header`` belongs to it.
+    text: str
+    place: Place
+    links: bool
+
+
+def blocks(page: Node) -> list[Block]:
+    """The text of a page by block, white space as one space, without asides.
+
+    A ``header`` without a name belongs to the element it stands in, unless that is the page itself.
     """
-    out: list[str] = []
+    out: list[Block] = []
     line: list[str] = []
+    plain = False  # whether the line has text outside links
 
-    def close() -> None:
+    def close(place: Place) -> None:
+        nonlocal plain
         text = " ".join("".join(line).split())
-        line.clear()
         if text:
-            out.append(text)
+            out.append(Block(text, place, not plain and place.tag not in HEADINGS))
+        line.clear()
+        plain = False
 
-    todo: list = [node]
+    top = Place(page.tag, 0, 0, None, False)
+    todo: list = [(None, top, False), *((c, top, False) for c in reversed(page.content))]
     while todo:
-        one = todo.pop()
+        one, place, link = todo.pop()
         if one is None:
-            close()
+            close(place)
         elif isinstance(one, str):
             line.append(unescape(one))
-        elif one.aside and one is not node and not (within_article and one.tag == "header" and not one.names):
+            plain = plain or not link and not one.isspace()
+        elif one.aside and not (one.tag == "header" and not one.names and place.tag not in ("html", "body")):
             if one.tag not in INLINE:
-                close()
+                close(place)
         elif one.tag == "br":
             line.append(" ")
         elif one.tag in INLINE:
-            todo += reversed(one.content)
+            todo += [(c, place, link or one.tag == "a") for c in reversed(one.content)]
         else:
-            close()
-            todo.append(None)
-            todo += reversed(one.content)
-    close()
+            close(place)
+            label = "\t".join(one.label).encode("utf-8", "replace")
+            inner = Place(one.tag, crc32(label, place.path), place.depth + 1, place, place.article or one.tag in ARTICLES)
+            todo.append((None, inner, link))
+            todo += [(c, inner, link) for c in reversed(one.content)]
     return out

@@ -176,3 +176,14 @@ def test_names_of_large_elements_hide_no_text(spark, page):
     texts = [f"story {i} of a long day by the sea" for i in range(3)]
     frame = spark.createDataFrame([(t, f"http://a.example/{i}", page.format(t)) for i, t in enumerate(texts)], "own string, url string, html string")
     assert all(r["text"] == r["own"] for r in main_text.main_texts(frame).collect())
+
+
+def test_heading_and_lead_beside_the_longest_element_stay(spark):
+    def page(i):
+        entry = "<ul>" + f"<li>item {i} of a long list</li>" * 9 + "</ul>" if i % 2 else f"<p>long story {i}</p>" * 9
+        return f"<body><div class=top>Site</div><div class=post><h1>Title {i}</h1><p>Lead {i}</p><div class=entry>{entry}<p>End {i}</p></div></div>"
+
+    frame = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(12)], "i long, url string, html string")
+    for r in main_text.main_texts(frame).collect():
+        i, lines = r["i"], r["text"].split("\n")
+        assert lines == [f"Title {i}", f"Lead {i}", *[f"item {i} of a long list" if i % 2 else f"long story {i}"] * 9, f"End {i}"]
