@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from templates. The texts at each place of a page
-are counted over all pages of the host: those equal on nearly all of them
-belong to the template, the others are content. A page's main text is what the
+Pages of one host are made from templates, and pages of one template have the
+same large blocks: their layout. The texts at each place of a page are counted
+over all pages of its host and over those of its layout: texts equal on nearly
+all of either belong to the template, the others are content. A page's main text is what the
 lowest element around all its content holds, without menus, adverts and the
 like.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.host_reputation import url_parts
@@ -26,6 +27,8 @@ from salesmart.session import materialize
 NEARLY_ALL = 0.9
 #: Distinct pages it takes to tell a template from chance.
 LEAST_PAGES = 5
+#: The names of a page's large blocks.
+LAYOUT = r"(?i)<((?:body|main|article|section|div)\s[^>]{0,300}?\b(?:class|id)\s*=\s*(?:\"[^\">]*|'[^'>]*|[^\s\"'>]+))"
 #: Elements that can be around a whole article.
 AROUND = frozenset("html body main article section div td center".split())
 
@@ -78,21 +81,31 @@ def extract(html: str, template: frozenset[int]) -> str:
     return "\n".join(b.text for b in page if _within(b.place, around)) if around else ""
 
 
+def _layout(html: Column) -> Column:
+    """The names of a page's large blocks, each once; numbers in them don't count."""
+    names = F.transform(F.regexp_extract_all(html, F.lit(LAYOUT), F.lit(1)), lambda n: F.regexp_replace(n, "[0-9]+", "0"))
+    return F.array_sort(F.array_distinct(names))
+
+
 def _templates(pages: DataFrame) -> DataFrame:
-    """Keys of the texts on nearly all distinct pages of each ``site``; pages with equal texts count once."""
+    """Keys of the texts on nearly all distinct pages of each ``group``, which is a host or a layout of it.
+
+    Pages with equal texts count once.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(_keys(blocks(parse(html))).values()) for html in batch.column("html").to_pylist()]
-            columns = [batch.column("site"), pa.array([_hash(*keys) for keys in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["site", "page", "keys"])
+            columns = [batch.column("host"), batch.column("layout"), pa.array([_hash(*keys) for keys in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "layout", "page", "keys"])
 
-    read_pages = pages.where("html is not null").mapInArrow(read, "site long, page long, keys array<long>")
-    distinct = materialize(read_pages.dropDuplicates(["site", "page"]))
-    sizes = materialize(distinct.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    counts = distinct.select("site", F.explode("keys").alias("key")).groupBy("site", "key").count().where(F.col("count") >= LEAST_PAGES)
-    common = counts.join(if_small(sizes), "site").where(F.col("count") >= NEARLY_ALL * F.col("pages"))
-    return materialize(common.groupBy("site").agg(F.collect_list("key").alias("template")))
+    read_pages = pages.where("html is not null").mapInArrow(read, "host long, layout long, page long, keys array<long>")
+    distinct = read_pages.dropDuplicates(["host", "layout", "page"])
+    distinct = materialize(distinct.select(F.explode(F.array("host", "layout")).alias("group"), "keys"))
+    sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
+    counts = distinct.select("group", F.explode("keys").alias("key")).groupBy("group", "key").count().where(F.col("count") >= LEAST_PAGES)
+    common = counts.join(if_small(sizes), "group").where(F.col("count") >= NEARLY_ALL * F.col("pages"))
+    return materialize(common.groupBy("group").agg(F.collect_list("key").alias("template")))
 
 
 def main_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -103,14 +116,19 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     """
     host, _ = url_parts(F.col(url))
     own = [c for c in pages.columns if c != "text"]
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(html).alias("html"), F.xxhash64(host).alias("site"))
-    templates = _templates(rows.select("site", "html"))
-    rows = rows.join(if_small(templates), "site", "left").select("row", "html", "template")
+    groups = F.xxhash64(host).alias("host"), F.xxhash64(host, _layout(F.col(html))).alias("layout")
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(html).alias("html"), *groups)
+    templates = if_small(_templates(rows.select("html", "host", "layout")))
+    for group in ("host", "layout"):
+        rows = rows.join(templates.select(F.col("group").alias(group), F.col("template").alias(f"of_{group}")), group, "left")
+    nothing = F.array().cast("array<long>")
+    template = F.concat(F.coalesce("of_host", nothing), F.coalesce("of_layout", nothing))
+    rows = rows.select("row", "html", template.alias("template"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
-            texts = [extract(page, frozenset(template or ())) if page else "" for page, template in both]
+            texts = [extract(page, frozenset(template)) if page else "" for page, template in both]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"

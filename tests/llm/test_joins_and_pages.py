@@ -187,3 +187,12 @@ def test_heading_and_lead_beside_the_longest_element_stay(spark):
     for r in main_text.main_texts(frame).collect():
         i, lines = r["i"], r["text"].split("\n")
         assert lines == [f"Title {i}", f"Lead {i}", *[f"item {i} of a long list" if i % 2 else f"long story {i}"] * 9, f"End {i}"]
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    def page(i):
+        kind = ("blog", "shop", "wiki")[i % 3]
+        return f"<body><div class=top>The {kind} by the sea</div><div class={kind} id=n{i}><h1>Title {i}</h1><section>Text {i}</section></div>"
+
+    frame = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(60)], "i long, url string, html string")
+    assert all(r["text"] == f"Title {r['i']}\nText {r['i']}" for r in main_text.main_texts(frame).collect())
