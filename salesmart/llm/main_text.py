@@ -2,10 +2,10 @@
 
 Pages of one host are made from templates, and pages of one template have the
 same large blocks: their layout. The texts at each place of a page are counted
-over all pages of its host and over those of its layout: texts equal on nearly
-all of either belong to the template, the others are content. A page's main text is what the
-lowest element around all its content holds, without menus, adverts and the
-like.
+over all pages of its host and over those of its layout. Texts equal on nearly
+all of either belong to the template and are left out, the others are content.
+A page's main text is the content in the lowest element around all of it,
+without menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from salesmart.session import materialize
 NEARLY_ALL = 0.9
 #: Distinct pages it takes to tell a template from chance.
 LEAST_PAGES = 5
+#: The same for one of several texts at a place, such as a paragraph among others, which may just be a common phrase.
+LEAST_PAGES_AMONG_OTHERS = 20
 #: The names of a page's large blocks.
 LAYOUT = r"(?i)<((?:body|main|article|section|div)\s[^>]{0,300}?\b(?:class|id)\s*=\s*(?:\"[^\">]*|'[^'>]*|[^\s\"'>]+))"
 #: Elements that can be around a whole article.
@@ -37,12 +39,34 @@ def _hash(*parts: object) -> int:
     return int.from_bytes(blake2b("\n".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _keys(page: list[Block]) -> dict[int, int]:
-    """By path, a hash of the path and all text that the page has there."""
+def _key(path: int, texts: list[str]) -> int:
+    """For all text that a page has at a path; never negative."""
+    return abs(_hash(path, *texts)) >> 1
+
+
+def _key_among_others(block: Block) -> int:
+    """For one of several texts at a path; always negative."""
+    return ~_key(block.place.path, [block.text])
+
+
+def _by_path(page: list[Block]) -> dict[int, list[str]]:
     texts: dict[int, list[str]] = defaultdict(list)
     for block in page:
         texts[block.place.path].append(block.text)
-    return {path: _hash(path, *own) for path, own in texts.items()}
+    return texts
+
+
+def _keys(page: list[Block]) -> list[int]:
+    """The keys of a page's texts, each once and in order."""
+    return sorted({_key(path, texts) for path, texts in _by_path(page).items()} | {_key_among_others(b) for b in page})
+
+
+def _content(page: list[Block], template: frozenset[int]) -> list[Block]:
+    """The blocks whose text isn't the template's."""
+    if not template:
+        return page
+    constant = {path for path, texts in _by_path(page).items() if _key(path, texts) in template}
+    return [b for b in page if b.place.path not in constant and _key_among_others(b) not in template]
 
 
 def _lowest_around(content: list[Block]) -> Place | None:
@@ -72,13 +96,12 @@ def extract(html: str, template: frozenset[int]) -> str:
 
     If ``article`` or ``main`` elements hold at least half of the content, only they are read.
     """
-    page = blocks(parse(html))
-    keys = _keys(page)
-    content = [b for b in page if keys[b.place.path] not in template]
-    if 2 * sum(len(b.text) for b in content if b.place.article) >= sum(len(b.text) for b in content):
-        page, content = ([b for b in some if b.place.article] or some for some in (page, content))
+    content = _content(blocks(parse(html)), template)
+    articles = [b for b in content if b.place.article]
+    if articles and 2 * sum(len(b.text) for b in articles) >= sum(len(b.text) for b in content):
+        content = articles
     around = _lowest_around(content)
-    return "\n".join(b.text for b in page if _within(b.place, around)) if around else ""
+    return "\n".join(b.text for b in content if _within(b.place, around)) if around else ""
 
 
 def _layout(html: Column) -> Column:
@@ -95,7 +118,7 @@ def _templates(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(_keys(blocks(parse(html))).values()) for html in batch.column("html").to_pylist()]
+            found = [_keys(blocks(parse(html))) for html in batch.column("html").to_pylist()]
             columns = [batch.column("host"), batch.column("layout"), pa.array([_hash(*keys) for keys in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["host", "layout", "page", "keys"])
 
@@ -103,7 +126,8 @@ def _templates(pages: DataFrame) -> DataFrame:
     distinct = read_pages.dropDuplicates(["host", "layout", "page"])
     distinct = materialize(distinct.select(F.explode(F.array("host", "layout")).alias("group"), "keys"))
     sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    counts = distinct.select("group", F.explode("keys").alias("key")).groupBy("group", "key").count().where(F.col("count") >= LEAST_PAGES)
+    counts = distinct.select("group", F.explode("keys").alias("key")).groupBy("group", "key").count()
+    counts = counts.where(F.col("count") >= F.when(F.col("key") < 0, LEAST_PAGES_AMONG_OTHERS).otherwise(LEAST_PAGES))
     common = counts.join(if_small(sizes), "group").where(F.col("count") >= NEARLY_ALL * F.col("pages"))
     return materialize(common.groupBy("group").agg(F.collect_list("key").alias("template")))
 

@@ -196,3 +196,14 @@ def test_each_layout_of_a_host_has_its_template(spark):
 
     frame = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(60)], "i long, url string, html string")
     assert all(r["text"] == f"Title {r['i']}\nText {r['i']}" for r in main_text.main_texts(frame).collect())
+
+
+def test_notices_repeated_within_articles_are_left_out(spark):
+    def page(i):
+        return f"<article><h1>Title {i}</h1><p>Text {i}</p><div class=info>Read more in our shop</div><p>Ask us anything</p><p>End {i}</p></article>"
+
+    hosts = ["large.example"] * 30 + ["small.example"] * 6 + ["single.example"]
+    frame = spark.createDataFrame([(h, i, f"http://{h}/{i}", page(i)) for i, h in enumerate(hosts)], "own string, i long, url string, html string")
+    for r in main_text.main_texts(frame).collect():
+        notices = {"large.example": [], "small.example": ["Ask us anything"], "single.example": ["Read more in our shop", "Ask us anything"]}
+        assert r["text"].split("\n") == [f"Title {r['i']}", f"Text {r['i']}", *notices[r["own"]], f"End {r['i']}"]
