@@ -34,6 +34,13 @@ CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
 #: Characters before a candidate that count as its context.
 CONTEXT = 24
 CREDENTIAL_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth", "bearer")
+#: A credential name and what assigns a value to it. Lengths are bounded, as it is looked for backwards.
+ASSIGNED = rf"(?i:{'|'.join(CREDENTIAL_NAMES)})(?:[0-9_-][A-Za-z0-9_-]{{0,8}})?[\"']?\s{{0,2}}[=:]>?\s{{0,2}}"
+#: Any value of a credential name: all between quotes, or up to white space without closing punctuation.
+NAMED_VALUE = (
+    rf"(?<=[\"])(?<={ASSIGNED}\")[^\"\r\n]++(?=\")|(?<=['])(?<={ASSIGNED}')[^'\r\n]++(?=')"
+    rf"|(?<=[=:>\s])(?<={ASSIGNED})[^\s\"'=:>]\S*(?<![.,;!?)\]}}\"'])"
+)
 KNOWN_KEYS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[opsu]_|^sk-|^xox[abp]-"
 
 #: Votes of each labeler on a candidate ``c`` with the fields ``found`` and ``context``: 1 for, -1 against, 0 for none.
@@ -93,12 +100,13 @@ def find_by_rule(frame: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _candidates(text: str) -> Column:
-    """Possible credentials that touch no span of the exact rules."""
+    """Possible credentials, which are long runs with a digit and all values of credential names, that touch no span of the exact rules."""
     content = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*[F.col(kind) for kind in PATTERNS])
     apart = lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    found = F.filter(_spans(content, CANDIDATE, context=True), apart)
-    return F.when(content.rlike("[0-9]"), found).otherwise(F.array().cast("array<struct<start:int,end:int,found:string,context:string>>"))
+    found = lambda pattern: F.filter(_spans(content, pattern, context=True), apart)
+    named = F.when(content.rlike(ASSIGNED), found(f"{NAMED_VALUE}|{CANDIDATE}"))
+    return named.when(content.rlike("[0-9]"), found(CANDIDATE)).otherwise(F.array().cast("array<struct<start:int,end:int,found:string,context:string>>"))
 
 
 @dataclass
