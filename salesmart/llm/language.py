@@ -28,6 +28,8 @@ RUN = 24
 #: Chance of a character outside the vocabulary, the same in every language.
 UNKNOWN_CHANCE = 1e-9
 UNDETERMINED = "und"
+#: How far below the median of a language's texts one may lie, in distances from there to the lowest twentieth.
+FAR_BELOW = 4.0
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -116,15 +118,20 @@ def learn_languages(
 
 
 def identify_languages(frame: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the probability of that language, from whole texts.
+    """Add ``lang_pred``, ``score`` and ``char_score`` from whole texts.
+
+    The score is the probability of the language among the learned ones, the
+    other the text's log-probability in it per character, which is low for texts
+    in none of them.
 
     A null text, one without a letter, and any text under a model without
-    languages get ``und`` and score 0. Of equally probable languages the first
+    languages get ``und``, score 0 and no ``char_score``. Of equally probable languages the first
     in name order counts. Rows stay as they are, repeated ones too; columns
     already named like the new ones are replaced.
     """
-    kept = frame.drop("lang_pred", "score")
-    schema = kept.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).schema
+    kept = frame.drop("lang_pred", "score", "char_score")
+    number = F.lit(None).cast("double")
+    schema = kept.withColumns({"lang_pred": F.lit(None).cast("string"), "score": number, "char_score": number}).schema
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,17 +139,32 @@ def identify_languages(frame: DataFrame, model: LanguageModel, text: str = "text
         table = WordTable(lambda words: (word_scores(words, m.pieces, m.chance), np.ones(len(words), np.int64)))
         for batch in batches:
             texts = [t if t and m.languages and _LETTER.search(t) else "" for t in batch.column(text).to_pylist()]
-            names, scores = [], []
+            names, scores, char_scores = [], [], []
             for known, rows in zip(texts, runs_of_texts(table, lambda t: t.lower().split(), texts), strict=True):
                 if not known:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
+                    char_scores.append(None)
                     continue
-                total = rows.sum(0) + m.log_share
+                fit = rows.sum(0)
+                total = fit + m.log_share
                 best = int(total.argmax())
                 names.append(m.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
+                char_scores.append(float(fit[best]) / sum(len(w) + 1 for w in known.split()))
+            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(char_scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score", "char_score"])
 
     return kept.mapInArrow(run, schema)
+
+
+def least_char_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", texts: int = 10_000) -> dict[str, float]:
+    """By language, the ``char_score`` below which a text is unlike the labelled ones of that language.
+
+    Taken from a sample of about ``texts`` labelled texts, chosen by a hash.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    bound = int(texts * 2**30 / max(1, rows.count()))
+    found = identify_languages(rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**30)) < bound), model)
+    usual = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("char_score", [0.05, 0.5]).alias("at")).collect()
+    return {r["lang"]: r["at"][1] - FAR_BELOW * max(r["at"][1] - r["at"][0], 0.05) for r in usual}
