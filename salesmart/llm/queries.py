@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import host_reputation, language, main_text, near_duplicates, packing, private_data, quality, sentence_pieces, vector_search
+from salesmart.llm import (
+    byte_merges,
+    host_reputation,
+    language,
+    main_text,
+    merkle,
+    near_duplicates,
+    packing,
+    phrases,
+    private_data,
+    quality,
+    sentence_pieces,
+    vector_search,
+)
 from salesmart.llm import training_order as training_order_files
 from salesmart.session import scratch_location
 
@@ -107,3 +122,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.main_texts(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level BPE ids and back: the number of ids, and digests of ids and decoded bytes."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = byte_merges.decode_ids(byte_merges.encode_texts(documents).drop("text"))
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language's documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle tree of all, and whether a copy with some texts in lower case still fits it."""
+    documents = _table(spark, folder, "documents")
+    digest = lambda text: merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(F.col("text"))
+    proofs = merkle.prove_rows(documents, digest(F.col("text")), digest(found))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.session import scratch_location
 
-#: Rows of a few numbers that are broadcast at most: some 20 MB.
-BROADCAST_ROWS = 400_000
+#: Bytes that are broadcast at most.
+BROADCAST_BYTES = 20_000_000
 
 
 class Scratch:
@@ -30,6 +30,6 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def if_small(frame: DataFrame) -> DataFrame:
-    """A stored frame of a few number columns, marked for broadcast if its counted rows allow it."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+def if_small(frame: DataFrame, row_bytes: int = 50) -> DataFrame:
+    """A stored frame, marked for broadcast if its counted rows of at most ``row_bytes`` allow it."""
+    return F.broadcast(frame) if frame.count() * row_bytes <= BROADCAST_BYTES else frame
