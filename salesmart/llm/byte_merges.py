@@ -4,8 +4,8 @@ A rank file fixes the result of BPE: of all neighbouring parts, those whose
 union has the lowest rank merge first. Merging in that order takes time that
 grows with the square of a word's length, so words are encoded differently:
 
-* an Aho-Corasick automaton finds all vocabulary tokens in a word in one pass,
-  with bytes written as Latin-1 characters;
+* the trie of an Aho-Corasick automaton finds the longest vocabulary token at a
+  place, with bytes written as Latin-1 characters;
 * a row of tokens is what merging gives if every two neighbours are what
   merging gives for their own bytes. So the longest token is taken at each
   place, a shorter one if it doesn't go with the token before it, and if none
@@ -33,18 +33,35 @@ from salesmart.llm.byte_tokens import SPLIT
 from salesmart.llm.word_table import WordTable, runs_of_texts
 
 #: Pairs of tokens that a process remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+#: Rows that are encoded or decoded at once.
+HELD_ROWS = 1000
 
 
-def merge_in_order(ranks: dict[bytes, int], data: bytes) -> list[int]:
-    """The tokens of ``data`` by the definition of BPE: the lowest rank merges first, ties from the left."""
+def merge_in_order(ranks: dict[bytes, int], data: bytes, until: int = 1) -> list[bytes]:
+    """The tokens of ``data`` by the definition of BPE: the lowest rank merges first, ties from the left.
+
+    Merging stops when ``until`` tokens are left.
+    """
     parts = [data[i : i + 1] for i in range(len(data))]
-    while len(parts) > 1:
+    while len(parts) > until:
         rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
         if rank == len(ranks):
             break
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return [ranks[p] for p in parts]
+    return parts
+
+
+class _Paths(dict):
+    """The longest token that each path of the trie begins with; a path need not end at a token."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+
+    def __missing__(self, path: str) -> int:
+        data = path.encode("latin-1")
+        token = self[path] = next(self.ranks[data[:n]] for n in range(len(data), 0, -1) if data[:n] in self.ranks)
+        return token
 
 
 class ByteMerges:
@@ -55,17 +72,41 @@ class ByteMerges:
         self.words = regex.compile(split).findall
         self.tokens = {i: token for token, i in ranks.items()}
         self.table = WordTable(self._encode_words)
-        self.automaton = ahocorasick.Automaton()
+        self.length = {i: len(token) for token, i in ranks.items()}
+        self.furthest = max(self.length.values())
+        self.trie = ahocorasick.Automaton()
         for token, i in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
-        self.automaton.make_automaton()
+            self.trie.add_word(token.decode("latin-1"), i)
+        self.paths = _Paths(ranks)
         self.go_together = lru_cache(REMEMBERED)(self._go_together)
+        self.halves = lru_cache(None)(self._halves)
+        self.is_made = lru_cache(None)(self._is_made)
         self.shorter = lru_cache(None)(self._shorter)
 
-    def _go_together(self, before: int | None, token: int) -> bool:
-        """Whether merging the bytes of both tokens gives these two again; without ``before``, the token alone."""
-        wanted = [token] if before is None else [before, token]
-        return merge_in_order(self.ranks, b"".join(self.tokens[i] for i in wanted)) == wanted
+    def _halves(self, token: int) -> tuple[bytes, ...]:
+        """The two tokens whose merge gives ``token``; for a single byte, or what merging never gives, other than two."""
+        data = self.tokens[token]
+        parts = merge_in_order(self.ranks, data, until=2)
+        return tuple(parts) if len(data) > 1 else ()
+
+    def _go_together(self, before: int, token: int) -> bool:
+        """Whether merging the bytes of both tokens gives these two again.
+
+        The merges that made them are undone, the latest first. Before each of
+        them, the two parts that touch must not have had an earlier merge of their own.
+        """
+        ranks = self.ranks
+        left, right, earliest = self.tokens[before], self.tokens[token], len(ranks)
+        while ranks.get(left + right, earliest) >= earliest:
+            made_left = ranks[left] if len(left) > 1 else -1
+            made_right = ranks[right] if len(right) > 1 else -1
+            if made_left == made_right == -1:
+                return True
+            if made_left > made_right:
+                left, earliest = self.halves(made_left)[1], made_left
+            else:  # of equal merges the left one is the earlier, and so is one across the border
+                right, earliest = self.halves(made_right)[0], made_right + 1
+        return False
 
     def _shorter(self, token: int) -> int | None:
         """The longest token that ``token`` begins with, itself apart."""
@@ -76,29 +117,31 @@ class ByteMerges:
         """The tokens of one word; a word in the vocabulary is one token."""
         if data in self.ranks:
             return [self.ranks[data]]
-        longest = [0] * len(data)
-        for end, (token, length) in self.automaton.iter(data.decode("latin-1")):
-            longest[end + 1 - length] = token  # ends ascend, so the longest one stays
+        text, length, paths = data.decode("latin-1"), self.length, self.paths
+        reach, furthest = self.trie.longest_prefix, self.furthest
         found: list[int] = []
-        closed = bytearray(len(data) + 1)
-        at, token = 0, longest[0]
+        closed: set[int] = set()
+        at, token = 0, None
         while at < len(data):
-            before = found[-1] if found else None
+            if token is None:
+                token = paths[text[at : at + reach(text[at : at + furthest])]]
             while token is not None:
-                end = at + len(self.tokens[token])
-                if not closed[end] and self.go_together(before, token):
+                end = at + length[token]
+                if end not in closed and (self.go_together(found[-1], token) if found else self.is_made(token)):
+                    found.append(token)
+                    at, token = end, None
                     break
                 token = self.shorter(token)
-            if token is None:
-                closed[at] = 1
-                token = found.pop()
-                at -= len(self.tokens[token])
             else:
-                found.append(token)
-                at = end
-                token = longest[at] if at < len(data) else None
+                closed.add(at)
+                token = found.pop()
+                at -= length[token]
         return found
 
+    def _is_made(self, token: int) -> bool:
+        """Whether merging ever gives this token."""
+        return len(self.tokens[token]) == 1 or len(self.halves(token)) == 2
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self.encode_word(w.encode("utf-8", "replace")) for w in words]
         return np.array([i for word in ids for i in word], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
@@ -123,6 +166,10 @@ def byte_merges(path: str | None = None) -> ByteMerges:
         return ByteMerges({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, HELD_ROWS) for batch in batches for at in range(0, batch.num_rows, HELD_ROWS))
+
+
 def encode_texts(frame: DataFrame, text: str = "text", to: str = "token_ids", ranks: str | None = None) -> DataFrame:
     """Add the array column ``to`` with the token ids of column ``text``.
 
@@ -135,7 +182,7 @@ def encode_texts(frame: DataFrame, text: str = "text", to: str = "token_ids", ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_merges(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             texts = batch.column(text).to_pylist()
             ids = list(encoder.encode([t or "" for t in texts]))
             ends = np.cumsum([0, *map(len, ids)])
@@ -157,8 +204,9 @@ def decode_ids(frame: DataFrame, ids: str = "token_ids", to: str = "decoded", ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_merges(ranks).decode
-        for batch in batches:
-            data = [None if i is None else decode(i) for i in batch.column(ids).to_pylist()]
+        for batch in _small(batches):
+            # Row by row: a batch of Python numbers would take ten times the memory.
+            data = [decode(row.values.to_pylist()) if row.is_valid else None for row in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, to])
 
     return kept.mapInArrow(run, schema)
