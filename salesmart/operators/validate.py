@@ -8,7 +8,9 @@ A line occurrence fails a rule when:
   day-month-year date;
 * ``sales``: the text is present but not a plain number, or does not fit
   DECIMAL(10,2) once rounded to cents;
-* ``too_long``: some text field is longer than 255 characters.
+* ``too_long``: some text field is longer than 255 characters;
+* ``field_count``: its CSV record had more fields than the header allows
+  (only lines read from CSV files can fail this rule).
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_dmy
 from salesmart.functions.money import parse_sales, sales_in_range
 from salesmart.functions.text import is_missing
-from salesmart.schema import MAX_TEXT_LENGTH, RAW_TEXT_COLUMNS
+from salesmart.schema import MAX_TEXT_LENGTH, RAW_TEXT_COLUMNS, TOO_MANY_FIELDS
 from salesmart.sources.exports import header_matches, with_file_facts
 
-REASONS = ("header", "order_date", "ship_date", "sales", "too_long")
+REASONS = ("header", "order_date", "ship_date", "sales", "too_long", "field_count")
 REASONS_COLUMN = "_reasons"
 
 
@@ -40,10 +42,11 @@ def _too_long() -> Column:
     return F.greatest(*lengths) > MAX_TEXT_LENGTH
 
 
-def failed_rules() -> Column:
+def failed_rules(counted_fields: bool = False) -> Column:
     """Array of the rules a line occurrence fails, empty for a good line.
 
-    Needs ``header_ok`` from ``with_file_facts`` next to the raw columns.
+    Needs ``header_ok`` from ``with_file_facts`` next to the raw columns, and
+    ``too_many_fields`` if ``counted_fields``.
     """
     checks = {
         "header": ~F.coalesce(F.col("header_ok"), F.lit(False)),
@@ -52,12 +55,16 @@ def failed_rules() -> Column:
         "sales": _bad_sales("sales"),
         "too_long": _too_long(),
     }
+    if counted_fields:
+        checks["field_count"] = F.col(TOO_MANY_FIELDS)
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
 
 
 def checked_lines(lines: DataFrame, files: DataFrame, ordered: bool = False) -> DataFrame:
     """Raw lines with file facts, the array of failed rules and, if ``ordered``, input order."""
-    return with_file_facts(lines, files, ordered).withColumn(REASONS_COLUMN, failed_rules())
+    return with_file_facts(lines, files, ordered).withColumn(
+        REASONS_COLUMN, failed_rules(TOO_MANY_FIELDS in lines.columns)
+    )
 
 
 def rejected_occurrences(checked: DataFrame) -> DataFrame:

@@ -81,6 +81,9 @@ RAW_TEXT_COLUMNS = (
 
 RAW_COLUMNS = ("row_id", "file_name", "line_no") + RAW_TEXT_COLUMNS
 
+# Marks lines of CSV files whose record had more fields than an export has.
+TOO_MANY_FIELDS = "too_many_fields"
+
 # Cleaned name of each raw field, in export order.
 CLEAN_OF_RAW = dict(zip(("row_id",) + RAW_TEXT_COLUMNS, EXPECTED_HEADER))
 
