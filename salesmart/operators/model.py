@@ -29,9 +29,13 @@ from salesmart.session import in_parallel
 from salesmart.sources.exports import ORDER
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select ``table``'s declared columns in order, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star_schema(table)])
+#: Columns that tell which export line a fact row came from.
+LINEAGE = ("Source_File", "Line_No")
+
+
+def conform(df: DataFrame, table: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """Select ``table``'s declared columns in order, cast to the declared types, and then ``more``."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star_schema(table)], *more)
 
 
 def _dimension(clean: DataFrame, attrs, key: str, table: str) -> DataFrame:
@@ -115,6 +119,7 @@ def fact_sales(
     match_on: str = "id",
     how: str = "left",
     small: dict[str, bool] | None = None,
+    lineage: bool = False,
 ) -> DataFrame:
     """Sales fact: one row per cleaned line and matching customer and product rows.
 
@@ -129,7 +134,9 @@ def fact_sales(
     which incremental loads use to add only the rows of newly keyed members.
     ``small`` maps each dimension (customers, products, shipping, regions) to
     whether it may be broadcast; by default each is measured once here.
+    ``lineage`` adds the export file and line that each row came from.
     """
+    origin = LINEAGE if lineage else ()
     if small is None:
         small = dimension_sizes(customers, products, shipping, regions)
     lines = clean.select(
@@ -141,6 +148,7 @@ def fact_sales(
         *SHIPPING_ATTRS,
         *REGION_ATTRS,
         "Sales",
+        *origin,
     )
     if match_on == "id":
         with_customer = skew_join(
@@ -202,8 +210,9 @@ def fact_sales(
         "ShippingKey",
         "RegionKey",
         cents("Sales").alias("Sales"),
+        *origin,
     )
-    return conform(fact, "fact_sales")
+    return conform(fact, "fact_sales", origin)
 
 
 @dataclass
@@ -221,7 +230,7 @@ class Star:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def build_star(clean: DataFrame, match_on: str = "id") -> Star:
+def build_star(clean: DataFrame, match_on: str = "id", lineage: bool = False) -> Star:
     """The six star tables of stored, cleaned lines; every table reads ``clean``."""
     customers, products, shipping, regions = in_parallel(
         lambda: dim_customer(clean),
@@ -230,7 +239,7 @@ def build_star(clean: DataFrame, match_on: str = "id") -> Star:
         lambda: dim_region(clean),
     )
     calendar = dim_date(clean)
-    fact = fact_sales(clean, customers, products, shipping, regions, match_on)
+    fact = fact_sales(clean, customers, products, shipping, regions, match_on, lineage=lineage)
     return Star(customers, products, shipping, regions, calendar, fact)
 
 
