@@ -3,7 +3,8 @@
 Large-star and small-star steps alternate: each links nodes to the least node
 in reach, until every component is a star around its least node. The number of
 rounds grows with the logarithm of the longest path, and no step sees more
-than one edge at a time beside the least neighbour of its node.
+than one edge at a time beside the least neighbour of its node. The edges of a
+node that has very many are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import skew_join
 from salesmart.session import materialize
 
+#: With so many edges at most, the least neighbours are sent to all tasks: some 20 MB.
+FEW_EDGES = 400_000
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
@@ -30,13 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     state = _state(edges)
     while state[0]:
+        few = state[0] <= FEW_EDGES
         both = edges.select("high", "low").union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least"))
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        large = large.distinct()
+        large = skew_join(both.where("other > node"), least, "node", "node", "inner", null_safe=False, other_is_small=few)
+        large = large.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
         least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        small = skew_join(large, least, "high", "high", "inner", null_safe=False, other_is_small=few)
+        small = small.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = materialize(small.union(least).distinct())
         before, state = state, _state(edges)
         if state == before:

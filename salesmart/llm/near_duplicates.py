@@ -45,6 +45,8 @@ SPARE = 0.5
 SUBSET_COST, SHINGLE_COST = 1.5, 0.5
 #: The share of hash values on which shingles are counted, times the share in which similar sets may differ.
 COUNTED = 1.6
+#: Counted shingles, and documents, that a task holds at once; a range of hash values has as many.
+HELD_SHINGLES, HELD_DOCUMENTS = 4_000_000, 60_000
 #: Inverted lists up to this length are scanned pair by pair, longer ones as matrix columns.
 SHORT_LIST = 32
 
@@ -200,6 +202,69 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], similar: int, of: int)
     return ids[moved], ids[label[moved]]
 
 
+def _owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct key its least and its greatest owner."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], owners[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    if not len(first):
+        return keys, owners, owners
+    return keys[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
+
+
+def _shingles_alone(rows: DataFrame, words: int, counted: int, split: int) -> DataFrame:
+    """Rows (node, alone): how many shingles below ``counted`` a document shares with no other one.
+
+    Hash values are split into 2 to the ``split`` ranges, each counted by one task. At
+    most two owners of a shingle leave a task, so common shingles cost no more than others.
+    Of a shingle 32 bits are passed on; equal ones of different shingles
+    only make them count as shared.
+    """
+    width = counted.bit_length() - split - 32
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: list[np.ndarray] = []
+        ids: list[np.ndarray] = []
+        held = 0
+
+        def flush() -> pa.RecordBatch:
+            keys = np.concatenate(sets) >> np.uint64(width)
+            key, low, high = _owners(keys, np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            two = high > low
+            keys, owners = np.concatenate([key, key[two]]), np.concatenate([low, high[two]]).astype(np.uint16)
+            order = np.argsort(keys, kind="stable")
+            keys, owners = keys[order], owners[order]
+            bounds = np.searchsorted(keys, np.arange(1, 1 << split, dtype=np.uint64) << np.uint64(32))
+            parts = [[a.tobytes() for a in np.split(column, bounds)] for column in (keys.astype(np.uint32), owners)]
+            names = [np.concatenate(ids).tobytes()] * (1 << split)
+            columns = [pa.array(range(1 << split), pa.int32()), *(pa.array(c, pa.binary()) for c in (*parts, names))]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "owners", "ids"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                found = [s[: np.searchsorted(s, np.uint64(counted))] for s in shingle_sets(some.column("text").to_pylist(), words)]
+                sets += found
+                ids.append(some.column("doc_id").to_numpy())
+                held += sum(map(len, found))
+                if held > HELD_SHINGLES or len(sets) > HELD_DOCUMENTS:
+                    yield flush()
+                    sets, ids, held = [], [], 0
+        if held:
+            yield flush()
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([np.frombuffer(k, np.uint32) for k in group["keys"]])
+        owners = [np.frombuffer(i, np.int64)[np.frombuffer(o, np.uint16)] for i, o in zip(group["ids"], group["owners"])]
+        _, low, high = _owners(keys, np.concatenate(owners))
+        node, alone = np.unique(low[low == high], return_counts=True)
+        return pd.DataFrame({"node": node, "alone": alone})
+
+    dealt = rows.where("doc_id is not null").mapInArrow(deal, "part int, keys binary, owners binary, ids binary")
+    found = dealt.groupBy("part").applyInPandas(count, "node long, alone long")
+    return found.groupBy("node").agg(F.sum("alone").alias("alone"))
+
+
 def near_duplicates(
     frame: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, similar: int = 80, of: int = 100
 ) -> DataFrame:
@@ -214,7 +279,7 @@ def near_duplicates(
     scratch = Scratch(spark, "near-duplicates")
     sizes = Sizes(similar, of)
     rows = frame.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    counted = np.uint64(min(2**64 - 1, int(COUNTED * (of - similar) / of * 2**64)))
+    counted = min(2**64 - 1, int(COUNTED * (of - similar) / of * 2**64))
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,23 +288,14 @@ def near_duplicates(
             columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same"])
 
-    def counted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), words)
-            some = [s[: np.searchsorted(s, counted)].view(np.int64) for s in sets]
-            owner = np.repeat(np.arange(len(some)), [len(s) for s in some])
-            flat = np.concatenate([np.zeros(0, np.int64), *some])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(flat)], names=["doc_id", "shingle"])
-
     named_sets = scratch.store(rows.mapInArrow(name_sets, "doc_id long, n_shingles long, same binary"))
     filled = named_sets.where("n_shingles > 0")
     first = filled.groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     first = scratch.store(first)
 
     # Sets that may link at all: few of their shingles are theirs alone.
-    owners = rows.mapInArrow(counted_shingles, "doc_id long, shingle long")
-    owners = owners.groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("other"))
-    alone = owners.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+    total = filled.agg(F.sum("n_shingles")).first()[0] or 0
+    alone = _shingles_alone(rows, words, counted, max(3, (total * counted // 2**64 // HELD_SHINGLES).bit_length()))
     may_link = F.coalesce("alone", F.lit(0)) * of <= F.col("size") * (of - similar)
     nodes = scratch.store(first.join(alone, "node", "left").where(may_link).select("node", "size"))
 
@@ -287,7 +343,7 @@ def near_duplicates(
     places = g.withColumn("other", F.explode(others)).select(
         "node", "number", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    meeting = sets.select("node", "shingles").join(places, "node")
+    meeting = sets.select("node", "shingles").join(if_small(scratch.store(places)), "node")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         a, b = links_within(group["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]], similar, of)
