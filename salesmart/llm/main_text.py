@@ -1,36 +1,42 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are made from templates, and pages of one template have the
-same large blocks: their layout. The texts at each place of a page are counted
-over all pages of its host and over those of its layout. Texts equal on nearly
-all of either belong to the template and are left out, the others are content.
-A page's main text is the content in the lowest element around all of it,
-without menus, adverts and the like.
+same large blocks: their layout. The pages of a layout are compared two by two:
+their trees are matched node by node, and texts that are equal at matching
+places are constant. What is constant on nearly all pages belongs to the
+template and is left out, the slots that vary are content. A page's main text
+is the content in the lowest element around all of it, without menus, adverts and the like.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm import tree_match
 from salesmart.llm.host_reputation import url_parts
 from salesmart.llm.page_tree import Block, Place, blocks, parse
-from salesmart.llm.stored import if_small
+from salesmart.llm.stored import BROADCAST_BYTES
+from salesmart.operators.joins import skew_join
 from salesmart.session import materialize
 
-#: Text on this share of the distinct pages with one template belongs to the template.
+#: Text that is constant on this share of the distinct pages with one template belongs to the template.
 NEARLY_ALL = 0.9
 #: Distinct pages it takes to tell a template from chance.
 LEAST_PAGES = 5
-#: The same for one of several texts at a place, such as a paragraph among others, which may just be a common phrase.
+#: The same for one of several texts of a kind, such as a paragraph among others, which may just be a common phrase.
 LEAST_PAGES_AMONG_OTHERS = 20
+#: About so many pages of a template are compared in one go, each with the one before.
+COMPARED = 100
 #: The names of a page's large blocks.
-LAYOUT = r"(?i)<((?:body|main|article|section|div)\s[^>]{0,300}?\b(?:class|id)\s*=\s*(?:\"[^\">]*|'[^'>]*|[^\s\"'>]+))"
+LAYOUT = r"(?i)<((?:body|main|article|section|div)\s[^>]*?\b(?:class|id)\s*=\s*(?:\"[^\">]*|'[^'>]*|[^\s\"'>]+))"
 #: Elements that can be around a whole article.
 AROUND = frozenset("html body main article section div td center".split())
 
@@ -39,34 +45,29 @@ def _hash(*parts: object) -> int:
     return int.from_bytes(blake2b("\n".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _key(path: int, texts: list[str]) -> int:
-    """For all text that a page has at a path; never negative."""
-    return abs(_hash(path, *texts)) >> 1
+def _key(block: Block) -> int:
+    """For a text at its place; never negative."""
+    return abs(_hash(block.place.path, block.text)) >> 1
 
 
-def _key_among_others(block: Block) -> int:
-    """For one of several texts at a path; always negative."""
-    return ~_key(block.place.path, [block.text])
+def _outline(page: list[Block]) -> list[tuple[int, int, int]]:
+    """A page's elements and texts in order: (depth, label, key of a text).
 
-
-def _by_path(page: list[Block]) -> dict[int, list[str]]:
-    texts: dict[int, list[str]] = defaultdict(list)
+    The key is inverted, and so negative, if the page has several texts at such a place.
+    """
+    among = Counter(block.place.path for block in page)
+    nodes: list[tuple[int, int, int]] = []
+    open_: list[Place] = []
     for block in page:
-        texts[block.place.path].append(block.text)
-    return texts
-
-
-def _keys(page: list[Block]) -> list[int]:
-    """The keys of a page's texts, each once and in order."""
-    return sorted({_key(path, texts) for path, texts in _by_path(page).items()} | {_key_among_others(b) for b in page})
-
-
-def _content(page: list[Block], template: frozenset[int]) -> list[Block]:
-    """The blocks whose text isn't the template's."""
-    if not template:
-        return page
-    constant = {path for path, texts in _by_path(page).items() if _key(path, texts) in template}
-    return [b for b in page if b.place.path not in constant and _key_among_others(b) not in template]
+        way, place = [], block.place
+        while place and (place.depth >= len(open_) or open_[place.depth] is not place):
+            way.append(place)
+            place = place.above
+        del open_[block.place.depth + 1 - len(way) :]
+        open_ += reversed(way)
+        nodes += [(place.depth, place.path, 0) for place in reversed(way)]
+        nodes.append((block.place.depth + 1, tree_match.TEXT, ~_key(block) if among[block.place.path] > 1 else _key(block)))
+    return nodes
 
 
 def _lowest_around(content: list[Block]) -> Place | None:
@@ -92,11 +93,11 @@ def _within(place: Place | None, around: Place) -> bool:
 
 
 def extract(html: str, template: frozenset[int]) -> str:
-    """The main text of a page, given the keys of its template's texts.
+    """The main text of a page, given the keys of its template's constant texts.
 
     If ``article`` or ``main`` elements hold at least half of the content, only they are read.
     """
-    content = _content(blocks(parse(html)), template)
+    content = [b for b in blocks(parse(html)) if not template or _key(b) not in template]
     articles = [b for b in content if b.place.article]
     if articles and 2 * sum(len(b.text) for b in articles) >= sum(len(b.text) for b in content):
         content = articles
@@ -110,25 +111,54 @@ def _layout(html: Column) -> Column:
     return F.array_sort(F.array_distinct(names))
 
 
+def _constant_texts(pages: pd.DataFrame) -> pd.DataFrame:
+    """How many of some pages of a template have a text in common, at a matching place, with the page before."""
+    keys = [np.where(t < 0, ~t, t) for t in pages["texts"]]
+    built = [tree_match.build(*nodes) for nodes in zip(pages["depths"], pages["labels"], keys)]
+    found: Counter[int] = Counter()
+    others: set[int] = set()
+    for i, (tree, texts) in enumerate(built):
+        equal = tree_match.equal_texts(tree, built[i - 1][0])
+        own = pages["texts"].iat[i][pages["labels"].iat[i] == tree_match.TEXT]
+        constant = {int(key) for key, text in zip(own, texts) if id(text) in equal}
+        others.update(~key for key in constant if key < 0)
+        found.update({key if key >= 0 else ~key for key in constant})
+    table = pd.DataFrame({"group": pages["group"].iat[0], "key": list(found), "pages": list(found.values())}).astype("int64")
+    return table.assign(among=[key in others for key in found])
+
+
 def _templates(pages: DataFrame) -> DataFrame:
-    """Keys of the texts on nearly all distinct pages of each ``group``, which is a host or a layout of it.
+    """Keys of the constant texts of each ``group``: a layout of a host, or its rarer layouts together.
 
     Pages with equal texts count once.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_keys(blocks(parse(html))) for html in batch.column("html").to_pylist()]
-            columns = [batch.column("host"), batch.column("layout"), pa.array([_hash(*keys) for keys in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "layout", "page", "keys"])
-
-    read_pages = pages.where("html is not null").mapInArrow(read, "host long, layout long, page long, keys array<long>")
-    distinct = read_pages.dropDuplicates(["host", "layout", "page"])
-    distinct = materialize(distinct.select(F.explode(F.array("host", "layout")).alias("group"), "keys"))
-    sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    counts = distinct.select("group", F.explode("keys").alias("key")).groupBy("group", "key").count()
-    counts = counts.where(F.col("count") >= F.when(F.col("key") < 0, LEAST_PAGES_AMONG_OTHERS).otherwise(LEAST_PAGES))
-    common = counts.join(if_small(sizes), "group").where(F.col("count") >= NEARLY_ALL * F.col("pages"))
+            found = [_outline(blocks(parse(html))) for html in batch.column("html").to_pylist()]
+            names = pa.array([_hash(*[key for *_, key in nodes]) for nodes in found], pa.int64())
+            lists = [pa.array([[node[i] for node in nodes] for nodes in found], pa.list_(kind)) for i, kind in enumerate((pa.int32(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), batch.column("layout"), names, *lists], names=["host", "layout", "page", "depths", "labels", "texts"]
+            )
+
+    outlines = pages.where("html is not null").mapInArrow(
+        read, "host long, layout long, page long, depths array<int>, labels array<long>, texts array<long>"
+    )
+    outlines = materialize(outlines.where("size(texts) > 0").dropDuplicates(["host", "layout", "page"]))
+    layouts = outlines.groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    group = F.when(F.col("pages") >= LEAST_PAGES, F.col("layout")).otherwise(F.col("host")).alias("group")
+    groups = materialize(layouts.select("layout", group, "pages"))
+    sizes = groups.groupBy("group").agg(F.sum("pages").alias("all")).where(F.col("all") >= LEAST_PAGES)
+    groups = materialize(groups.join(sizes, "group").select("group", F.col("layout").alias("of"), "all"))
+    few = groups.count() * 24 <= BROADCAST_BYTES
+    grouped = skew_join(outlines, groups, "layout", "of", "inner", null_safe=False, other_is_small=few)
+    part = F.pmod(F.xxhash64("page"), F.ceil(F.col("all") / COMPARED)).alias("part")
+    compared = grouped.select("group", part, "depths", "labels", "texts").groupBy("group", "part")
+    counts = compared.applyInPandas(_constant_texts, "group long, key long, pages long, among boolean")
+    counts = counts.groupBy("group", "key").agg(F.sum("pages").alias("pages"), F.max("among").alias("among"))
+    counts = counts.where(~F.col("among") | (F.col("pages") >= LEAST_PAGES_AMONG_OTHERS))
+    common = counts.join(groups.select("group", "all").distinct(), "group").where(F.col("pages") >= NEARLY_ALL * F.col("all"))
     return materialize(common.groupBy("group").agg(F.collect_list("key").alias("template")))
 
 
@@ -142,12 +172,12 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     own = [c for c in pages.columns if c != "text"]
     groups = F.xxhash64(host).alias("host"), F.xxhash64(host, _layout(F.col(html))).alias("layout")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), F.col(html).alias("html"), *groups)
-    templates = if_small(_templates(rows.select("html", "host", "layout")))
+    templates = _templates(rows.select("html", "host", "layout"))
+    size = templates.agg(F.sum(F.size("template") * 8 + 40)).first()[0] or 0
     for group in ("host", "layout"):
-        rows = rows.join(templates.select(F.col("group").alias(group), F.col("template").alias(f"of_{group}")), group, "left")
-    nothing = F.array().cast("array<long>")
-    template = F.concat(F.coalesce("of_host", nothing), F.coalesce("of_layout", nothing))
-    rows = rows.select("row", "html", template.alias("template"))
+        some = templates.select(F.col("group").alias(f"_{group}"), F.col("template").alias(f"of_{group}"))
+        rows = skew_join(rows, some, group, f"_{group}", "left", null_safe=False, other_is_small=size <= BROADCAST_BYTES)
+    rows = rows.select("row", "html", F.coalesce("of_layout", "of_host", F.array().cast("array<long>")).alias("template"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

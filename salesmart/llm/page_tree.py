@@ -8,7 +8,7 @@ from html import unescape
 from zlib import crc32
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|\Z)", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _DIGITS = re.compile("[0-9]+")
@@ -36,6 +36,10 @@ ASIDE_NAMES = frozenset(
     "header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that within an article stand for parts of it.
+ARTICLE_NAMES = frozenset("header masthead banner notice notices".split())
+#: Words that say nothing about what an element holds.
+PLAIN_NAMES = frozenset("area block box container content inner item list outer section wrap wrapper".split())
 
 
 @dataclass
@@ -46,16 +50,24 @@ class Node:
     names: str = ""
     content: list = field(default_factory=list)
     aside: bool = False
+    article: bool = False
 
     @property
     def label(self) -> tuple[str, str]:
         return self.tag, self.names
 
 
-def _sounds_aside(names: str) -> bool:
-    """Whether a word of the names, or a whole name such as ``side-bar``, is telltale."""
-    words = _WORDS.findall(names) + names.replace("-", "").replace("_", "").split()
-    return not ASIDE_NAMES.isdisjoint(w.lower() for w in words)
+def _sounds_aside(names: str, article: bool) -> bool:
+    """Whether a word of the names, or a whole name such as ``side-bar``, is telltale.
+
+    Within an article a name must say nothing else: ``share-box`` does, ``share-price`` doesn't.
+    """
+    for name in names.split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        telltale = (words | {name.replace("-", "").replace("_", "").lower()}) & ASIDE_NAMES
+        if telltale and not (article and (telltale <= ARTICLE_NAMES or words - ASIDE_NAMES - PLAIN_NAMES)):
+            return True
+    return False
 
 
 def parse(html: str) -> Node:
@@ -94,8 +106,8 @@ def parse(html: str) -> Node:
                     break
         # Numbers in names tell pages apart, not their templates.
         names = _DIGITS.sub("0", " ".join(" ".join(filter(None, n)) for n in _NAMES.findall(tag[3]))) if tag[3] else ""
-        node = Node(name, names)
-        node.aside = name in ASIDE_TAGS or bool(names) and name not in NEVER_ASIDE and _sounds_aside(names)
+        node = Node(name, names, article=path[-1].article or name in ARTICLES)
+        node.aside = name in ASIDE_TAGS or bool(names) and name not in NEVER_ASIDE and _sounds_aside(names, node.article)
         path[-1].content.append(node)
         inside.append((node, path[-1]))
         if name in RAW:
@@ -144,7 +156,7 @@ class Block:
 def blocks(page: Node) -> list[Block]:
     """The text of a page by block, white space as one space, without asides.
 
-    A ``header`` without a name belongs to the element it stands in, unless that is the page itself.
+    A ``header`` in an article belongs to it, and one without a name to any element but the page itself.
     """
     out: list[Block] = []
     line: list[str] = []
@@ -167,7 +179,7 @@ def blocks(page: Node) -> list[Block]:
         elif isinstance(one, str):
             line.append(unescape(one))
             plain = plain or not link and not one.isspace()
-        elif one.aside and not (one.tag == "header" and not one.names and place.tag not in ("html", "body")):
+        elif one.aside and not (one.tag == "header" and (place.article or not one.names and place.tag not in ("html", "body"))):
             if one.tag not in INLINE:
                 close(place)
         elif one.tag == "br":

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from salesmart.llm import host_reputation, main_text, near_duplicates, training_order, vector_search
+from salesmart.llm import host_reputation, main_text, near_duplicates, training_order, tree_match, vector_search
 from salesmart.llm.components import connected_components
 
 
@@ -207,3 +207,62 @@ def test_notices_repeated_within_articles_are_left_out(spark):
     for r in main_text.main_texts(frame).collect():
         notices = {"large.example": [], "small.example": ["Ask us anything"], "single.example": ["Read more in our shop", "Ask us anything"]}
         assert r["text"].split("\n") == [f"Title {r['i']}", f"Text {r['i']}", *notices[r["own"]], f"End {r['i']}"]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p title=don't>one</p><p>two, isn't it</p><p>three</p>", "one\ntwo, isn't it\nthree"),
+        ('<p>see <a href="x"">this</a> page</p>', "see this page"),
+        ("<p title='a > b' lang=en>one</p>", "one"),
+        (
+            '<article><header class="entry-header"><h1>Title</h1></header><p>Text</p><div class="section-header"><h2>Part</h2></div>'
+            '<p class="share-price">Up by 3</p><div class="share-box">Send it</div><div class="comment-list"><p>First!</p></div></article>',
+            "Title\nText\nPart\nUp by 3",
+        ),
+    ],
+)
+def test_ordinary_markup_loses_no_text(page, text):
+    assert main_text.extract(page, frozenset()) == text
+
+
+def _tree(chance, depth=0):
+    if depth and chance.random() < 0.4:
+        return tree_match.Tree(tree_match.TEXT, text=chance.randint(1, 3))
+    children = [_tree(chance, depth + 1) for _ in range(chance.randint(0, 4 if depth < 3 else 0))]
+    return tree_match.Tree(chance.randint(1, 2) if depth else 0, children)
+
+
+def _largest(a, b):
+    """The size of the best matching by trying every one."""
+    if a.label != b.label:
+        return 0
+    if a.label == tree_match.TEXT:
+        return 1 + (a.same == b.same)
+
+    def rest(i, j):
+        if i == len(a.children) or j == len(b.children):
+            return 0
+        return max(rest(i + 1, j), rest(i, j + 1), _largest(a.children[i], b.children[j]) + rest(i + 1, j + 1))
+
+    return 1 + rest(0, 0)
+
+
+def test_tree_matching_is_the_largest(monkeypatch):
+    chance = random.Random(9)
+    for cells in (1, 4, 10**6):
+        monkeypatch.setattr(tree_match, "CELLS", cells)
+        for _ in range(300):
+            a, b = _tree(chance), _tree(chance)
+            assert sum(x.size if x.same == y.same else 1 for x, y in tree_match.matching(a, b)) == _largest(a, b)
+
+
+def test_constant_text_among_a_varying_number_of_others_is_template(spark):
+    def page(i):
+        lead = "".join(f"<p>Lead {i} {k}</p>" for k in range(i % 4))
+        return f"<body><div class=story><h1>Title {i}</h1>{lead}<p>Ask us anything</p><p>End {i}</p></div></body>"
+
+    frame = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(20)], "i long, url string, html string")
+    for r in main_text.main_texts(frame).collect():
+        i = r["i"]
+        assert r["text"].split("\n") == [f"Title {i}", *[f"Lead {i} {k}" for k in range(i % 4)], f"End {i}"]
