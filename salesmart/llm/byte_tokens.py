@@ -13,12 +13,18 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 
 #: The split pattern of byte-level BPE with a ByteLevel pre-tokenizer.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space from this length on is encoded apart.
+LONG_SPACE = 100_000
+_LONG_SPACE = regex.compile(r"\p{White_Space}{%d,}" % LONG_SPACE)
+
+
 def _byte_of_character() -> dict[str, int]:
     """Printable Latin-1 characters stand for themselves, other bytes for 256 and up."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,7 +49,19 @@ def byte_bpe(path: str | None = None) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Unsigned 32-bit ids of a text; none for a null or empty text."""
-    return encoding.encode_to_numpy(text, allowed_special="all") if text else np.zeros(0, np.uint32)
+    if not text:
+        return np.zeros(0, np.uint32)
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) > LONG_SPACE else ():
+        # The splitter would give up here. It takes white space as one word, but for a last character before text.
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    rest = encoding.encode_to_numpy(text[at:], allowed_special="all")
+    return np.concatenate([*parts, rest]) if parts else rest
 
 
 @lru_cache(maxsize=2)

@@ -8,29 +8,30 @@ expectation-maximisation over the distinct words of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.lattice import find_pieces, forward, piece_shares
+from salesmart.llm.lattice import find_pieces, forward, log_forward, piece_shares
 from salesmart.llm.sentence_pieces import MARK, Pieces, read_pieces
 from salesmart.llm.word_table import WordTable, runs_of_texts
 from salesmart.session import materialize
 
-#: Longest run of characters scored as one; longer words are scored run by run.
+#: Longest word whose probability a plain number can hold. Longer ones are
+#: summed as logarithms, and in fitting they are cut, so that pieces are counted from runs of this length.
 RUN = 24
 #: Chance of a character outside the vocabulary, the same in every language.
 UNKNOWN_CHANCE = 1e-9
 UNDETERMINED = "und"
 #: How far below the median of a language's texts one may lie, in distances from there to the lowest twentieth.
 FAR_BELOW = 4.0
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -53,13 +54,23 @@ def _runs(words: list[str]) -> tuple[list[str], np.ndarray]:
 def word_scores(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language, over all segmentations."""
     scores = np.zeros((len(words), chance.shape[1]))
-    if words:
-        runs, word = _runs(words)
-        lattice = find_pieces(pieces.trie, runs, pieces.unknown)
-        np.add.at(scores, word, np.log(np.maximum(forward(lattice, chance)[lattice.last], 1e-300)))
+    marked = [MARK + w for w in words]
+    long = np.fromiter((len(w) > RUN for w in marked), bool, len(marked))
+    for some, sums in ((~long, lambda *of: np.log(forward(*of))), (long, log_forward)):
+        if some.any():
+            lattice = find_pieces(pieces.trie, [marked[i] for i in np.flatnonzero(some)], pieces.unknown)
+            scores[some] = sums(lattice, chance)[lattice.last]
     return scores
 
 
+def _in_sample(rows: DataFrame, texts_per_language: int, seed: int, counts: dict[str, int] | None = None) -> Column:
+    """Whether a labelled text belongs to a sample of about so many of each language."""
+    counts = counts or {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    bounds = [F.lit(x) for k, n in counts.items() for x in (k, int(texts_per_language * 2**30 / n))]
+    bound = F.create_map(*bounds)[F.col("lang")] if bounds else F.lit(0)
+    return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**30)) < bound
+
+
 def learn_languages(
     labelled: DataFrame,
     text: str = "text",
@@ -81,9 +92,8 @@ def learn_languages(
     size = len(pieces.texts)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((size, 0)), pieces)
-    bound = F.create_map(*[F.lit(x) for k in languages for x in (k, int(texts_per_language * 2**30 / counts[k]))])
     words = materialize(
-        rows.where(F.pmod(F.xxhash64("text"), F.lit(2**30)) < bound[F.col("lang")])
+        rows.where(_in_sample(rows, texts_per_language, 0, counts))
         .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word")
@@ -158,13 +168,18 @@ def identify_languages(frame: DataFrame, model: LanguageModel, text: str = "text
     return kept.mapInArrow(run, schema)
 
 
-def least_char_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", texts: int = 10_000) -> dict[str, float]:
+def least_char_scores(
+    labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", texts_per_language: int = 2500
+) -> dict[str, float]:
     """By language, the ``char_score`` below which a text is unlike the labelled ones of that language.
 
-    Taken from a sample of about ``texts`` labelled texts, chosen by a hash.
+    Taken from a sample of about ``texts_per_language`` labelled texts of each, chosen by a
+    hash. A language none of whose sampled texts is recognised has no limit.
     """
+    if not model.languages:
+        return {}
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    bound = int(texts * 2**30 / max(1, rows.count()))
-    found = identify_languages(rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**30)) < bound), model)
+    found = identify_languages(rows.where(_in_sample(rows, texts_per_language, 1)), model)
     usual = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("char_score", [0.05, 0.5]).alias("at")).collect()
-    return {r["lang"]: r["at"][1] - FAR_BELOW * max(r["at"][1] - r["at"][0], 0.05) for r in usual}
+    limits = {r["lang"]: r["at"][1] - FAR_BELOW * max(r["at"][1] - r["at"][0], 0.05) for r in usual}
+    return {name: limits.get(name, -np.inf) for name in model.languages}

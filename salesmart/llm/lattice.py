@@ -158,6 +158,21 @@ def forward(lattice: Lattice, chance: np.ndarray) -> np.ndarray:
     return total
 
 
+def log_forward(lattice: Lattice, chance: np.ndarray) -> np.ndarray:
+    """The logarithm of what ``forward`` gives, for words of any length."""
+    log_chance = np.log(chance)
+    total = np.full((len(lattice.text) + 1, chance.shape[1]), -np.inf)
+    total[lattice.first] = 0
+    for a, b in zip(lattice.steps[:-1], lattice.steps[1:], strict=True):
+        end = lattice.end[a:b]
+        groups = _groups(end)
+        terms = total[lattice.begin[a:b]] + log_chance[lattice.piece[a:b]]
+        top = np.maximum.reduceat(terms, groups, axis=0)
+        held = np.diff(np.append(groups, b - a))
+        total[end[groups]] = top + np.log(np.add.reduceat(np.exp(terms - np.repeat(top, held, axis=0)), groups, axis=0))
+    return total
+
+
 def backward(lattice: Lattice, chance: np.ndarray) -> np.ndarray:
     """Per text position and model, the summed probability of all segmentations from it on."""
     total = np.zeros((len(lattice.text) + 1, chance.shape[1]))

@@ -185,8 +185,12 @@ def find_private_data(frame: DataFrame, text: str = "text") -> DataFrame:
 
 
 def mask_private_data(frame: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every span of private data in column ``text`` by its kind in angle brackets."""
-    found = find_private_data(frame.withColumn("_original", F.col(text)), "_original")
+    """Replace every span of private data in column ``text`` by its kind in angle brackets.
+
+    A null text stays null; repeated rows and all other columns stay as they are.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("_own")
+    found = find_private_data(frame.select(own, F.col(text).alias("_original")), "_original")
     content = F.col("_original")
 
     def put(so_far: Column, span: Column) -> Column:
@@ -204,4 +208,5 @@ def mask_private_data(frame: DataFrame, text: str = "text") -> DataFrame:
         put,
         lambda done: F.concat(done["out"], F.substring(content, done["at"] + 1, F.length(content))),
     )
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(content)).select(frame.columns)
+    whole = F.when(F.size("spans") > 0, masked).otherwise(content)
+    return found.select(F.col("_own").withField(f"`{text}`", whole).alias("_own")).select("_own.*")
