@@ -35,7 +35,7 @@ from salesmart.llm.word_table import WordTable, runs_of_texts
 #: Pairs of tokens that a process remembers at most.
 REMEMBERED = 300_000
 #: Rows that are encoded or decoded at once.
-HELD_ROWS = 1000
+HELD_ROWS = 4000
 
 
 def merge_in_order(ranks: dict[bytes, int], data: bytes, until: int = 1) -> list[bytes]:
@@ -71,7 +71,7 @@ class ByteMerges:
         self.ranks = ranks
         self.words = regex.compile(split).findall
         self.tokens = {i: token for token, i in ranks.items()}
-        self.table = WordTable(self._encode_words)
+        self.table = WordTable(self._encode_words, limit=800_000)
         self.length = {i: len(token) for token, i in ranks.items()}
         self.furthest = max(self.length.values())
         self.trie = ahocorasick.Automaton()
