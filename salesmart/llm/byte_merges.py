@@ -34,8 +34,6 @@ from salesmart.llm.word_table import WordTable, runs_of_texts
 
 #: Pairs of tokens that a process remembers at most.
 REMEMBERED = 300_000
-#: Rows that are encoded or decoded at once.
-HELD_ROWS = 4000
 
 
 def merge_in_order(ranks: dict[bytes, int], data: bytes, until: int = 1) -> list[bytes]:
@@ -71,7 +69,7 @@ class ByteMerges:
         self.ranks = ranks
         self.words = regex.compile(split).findall
         self.tokens = {i: token for token, i in ranks.items()}
-        self.table = WordTable(self._encode_words, limit=800_000)
+        self.table = WordTable(self._encode_words)
         self.length = {i: len(token) for token, i in ranks.items()}
         self.furthest = max(self.length.values())
         self.trie = ahocorasick.Automaton()
@@ -166,8 +164,11 @@ def byte_merges(path: str | None = None) -> ByteMerges:
         return ByteMerges({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, HELD_ROWS) for batch in batches for at in range(0, batch.num_rows, HELD_ROWS))
+def _id_lists(encoder: ByteMerges, texts: list[str | None]) -> pa.ListArray:
+    ids = list(encoder.encode([t or "" for t in texts]))
+    ends = np.cumsum([0, *map(len, ids)])
+    flat = np.concatenate([np.zeros(0, np.int32), *ids])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
 def encode_texts(frame: DataFrame, text: str = "text", to: str = "token_ids", ranks: str | None = None) -> DataFrame:
@@ -182,12 +183,8 @@ def encode_texts(frame: DataFrame, text: str = "text", to: str = "token_ids", ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_merges(ranks)
-        for batch in _small(batches):
-            texts = batch.column(text).to_pylist()
-            ids = list(encoder.encode([t or "" for t in texts]))
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([np.zeros(0, np.int32), *ids])
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array([t is None for t in texts], pa.bool_()))
+        for batch in batches:
+            column = _id_lists(encoder, batch.column(text).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, to])
 
     return kept.mapInArrow(run, schema)
@@ -204,7 +201,7 @@ def decode_ids(frame: DataFrame, ids: str = "token_ids", to: str = "decoded", ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_merges(ranks).decode
-        for batch in _small(batches):
+        for batch in batches:
             # Row by row: a batch of Python numbers would take ten times the memory.
             data = [decode(row.values.to_pylist()) if row.is_valid else None for row in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, to])
