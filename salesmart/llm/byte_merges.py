@@ -34,6 +34,8 @@ from salesmart.llm.word_table import WordTable, runs_of_texts
 
 #: Pairs of tokens that a process remembers at most.
 REMEMBERED = 200_000
+#: Rows that a task encodes at once.
+HELD = 1000
 
 
 def merge_in_order(ranks: dict[bytes, int], data: bytes, until: int = 1) -> list[bytes]:
@@ -164,6 +166,11 @@ def byte_merges(path: str | None = None) -> ByteMerges:
         return ByteMerges({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
 
+def _bytes_of(encoder: ByteMerges, ids: pa.ListArray) -> pa.Array:
+    # Row by row: a batch of Python numbers would take ten times the memory.
+    return pa.array([encoder.decode(row.values.to_pylist()) if row.is_valid else None for row in ids], pa.binary())
+
+
 def _id_lists(encoder: ByteMerges, texts: list[str | None]) -> pa.ListArray:
     ids = list(encoder.encode([t or "" for t in texts]))
     ends = np.cumsum([0, *map(len, ids)])
@@ -171,21 +178,30 @@ def _id_lists(encoder: ByteMerges, texts: list[str | None]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
-def encode_texts(frame: DataFrame, text: str = "text", to: str = "token_ids", ranks: str | None = None) -> DataFrame:
+def encode_texts(
+    frame: DataFrame, text: str = "text", to: str = "token_ids", ranks: str | None = None, decoded: str | None = None
+) -> DataFrame:
     """Add the array column ``to`` with the token ids of column ``text``.
 
-    Special tokens' texts count as ordinary text. A null text gives null, an
-    empty one an empty array; repeated rows stay. A column already named ``to``
-    is replaced, all others are kept. Each task streams its rows.
+    With ``decoded``, the ids are turned back in the same pass, and a binary
+    column of that name holds the bytes they stand for. Special tokens' texts
+    count as ordinary text. A null text gives nulls, an empty one an empty array
+    and no bytes; repeated rows stay. Columns already named like the new ones
+    are replaced, all others are kept. Each task streams its rows.
     """
-    kept = frame.drop(to)
-    schema = kept.withColumn(to, F.lit(None).cast("array<int>")).schema
+    new = {to: "array<int>"} | ({decoded: "binary"} if decoded else {})
+    kept = frame.select(*[F.col(f"`{c}`") for c in frame.columns if c not in new or c == text])
+    own = [c for c in kept.columns if c not in new]
+    schema = kept.select(*[F.col(f"`{c}`") for c in own], *[F.lit(None).cast(kind).alias(c) for c, kind in new.items()]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_merges(ranks)
         for batch in batches:
-            column = _id_lists(encoder, batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, to])
+            for start in range(0, len(batch), HELD):
+                rows = batch.slice(start, HELD)
+                ids = _id_lists(encoder, rows.column(text).to_pylist())
+                columns = [*[rows.column(c) for c in own], ids, *([_bytes_of(encoder, ids)] if decoded else [])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*own, *new])
 
     return kept.mapInArrow(run, schema)
 
@@ -200,10 +216,8 @@ def decode_ids(frame: DataFrame, ids: str = "token_ids", to: str = "decoded", ra
     schema = kept.withColumn(to, F.lit(None).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = byte_merges(ranks).decode
+        encoder = byte_merges(ranks)
         for batch in batches:
-            # Row by row: a batch of Python numbers would take ten times the memory.
-            data = [decode(row.values.to_pylist()) if row.is_valid else None for row in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, to])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _bytes_of(encoder, batch.column(ids))], names=[*batch.schema.names, to])
 
     return kept.mapInArrow(run, schema)

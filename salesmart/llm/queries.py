@@ -127,7 +127,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as byte-level BPE ids and back: the number of ids, and digests of ids and decoded bytes."""
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = byte_merges.decode_ids(byte_merges.encode_texts(documents).drop("text"))
+    decoded = byte_merges.encode_texts(documents, decoded="decoded")
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

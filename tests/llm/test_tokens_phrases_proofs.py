@@ -38,6 +38,7 @@ def test_texts_become_ids_and_bytes_again(spark, public):
     frame = spark.createDataFrame([(i, t, -1) for i, t in enumerate([*ODD, *ODD])], "doc_id long, text string, token_ids int")
     found = byte_merges.decode_ids(byte_merges.encode_texts(frame)).collect()
     assert len(found) == 2 * len(ODD)
+    assert byte_merges.encode_texts(frame, decoded="decoded").collect() == found
     for r in found:
         assert r["token_ids"] == (None if r["text"] is None else public.encode_ordinary(r["text"]))
         assert (None if r["decoded"] is None else bytes(r["decoded"]).decode()) == r["text"]
