@@ -33,7 +33,7 @@ from salesmart.llm.byte_tokens import SPLIT
 from salesmart.llm.word_table import WordTable, runs_of_texts
 
 #: Pairs of tokens that a process remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Rows that a task encodes at once.
 HELD = 1000
 
@@ -71,7 +71,7 @@ class ByteMerges:
         self.ranks = ranks
         self.words = regex.compile(split).findall
         self.tokens = {i: token for token, i in ranks.items()}
-        self.table = WordTable(self._encode_words, limit=150_000)
+        self.table = WordTable(self._encode_words, limit=800_000)
         self.length = {i: len(token) for token, i in ranks.items()}
         self.furthest = max(self.length.values())
         self.trie = ahocorasick.Automaton()
