@@ -77,8 +77,9 @@ def fixed_sequences(frame: DataFrame, text: str = "text", length: int = 2048, en
 def write_in_order(sequences: DataFrame, path: str, key: int, stride: int = 4096) -> int:
     """Write sequences (part, place, tokens) to ``path`` in training order; returns their number.
 
-    Places count from 0 in each part. Every shard is one folder ``shard=n`` with
-    the rows of ``stride`` slots in order.
+    Places count from 0 in each part. One task writes each shard, a folder
+    ``shards/shard=n`` with the rows of ``stride`` slots in order. What readers
+    must know is written last, to ``order``: a path without it is unfinished.
     """
     spark = sequences.sparkSession
     scratch = Scratch(spark, "sequences")
@@ -96,13 +97,32 @@ def write_in_order(sequences: DataFrame, path: str, key: int, stride: int = 4096
 
     placed = stored.mapInArrow(place, "shard long, slot long, tokens binary")
     shards = max(1, -(-total // stride))
-    by_shard = placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
-    by_shard.write.partitionBy("shard").parquet(path)
+    by_shard = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
+    by_shard.write.partitionBy("shard").parquet(f"{path}/shards")
     scratch.remove()
+    order = spark.range(1).select(F.lit(total).cast("long").alias("sequences"), F.lit(stride).alias("stride"), F.lit(key).cast("long").alias("key"))
+    order.coalesce(1).write.parquet(f"{path}/order")
     return total
 
 
-def read_from(spark: SparkSession, path: str, slot: int = 0, stride: int = 4096) -> DataFrame:
-    """Sequences (slot, tokens) from a slot on; earlier shards aren't read."""
+def read_from(spark: SparkSession, path: str, slot: int = 0) -> DataFrame:
+    """Sequences (slot, shard, tokens) from a slot on, as one frame; earlier shards aren't read.
+
+    Tasks take up shards in any order; ``shards_from`` keeps to that of the slots.
+    """
+    stride = spark.read.parquet(f"{path}/order").first()["stride"]
     rows: Column = (F.col("shard") >= slot // stride) & (F.col("slot") >= slot)
-    return spark.read.schema("slot long, tokens binary, shard long").parquet(path).where(rows).select("slot", "shard", "tokens")
+    stored = spark.read.schema("slot long, tokens binary, shard long").parquet(f"{path}/shards")
+    return stored.where(rows).select("slot", "shard", "tokens")
+
+
+def shards_from(spark: SparkSession, path: str, slot: int = 0) -> Iterator[DataFrame]:
+    """One frame (slot, tokens) per shard, from the one that holds ``slot`` on, each in the order of slots.
+
+    A training run that stopped goes on with the slot after its last one. No
+    frame holds more rows than the stride.
+    """
+    order = spark.read.parquet(f"{path}/order").first()
+    for shard in range(slot // order["stride"], -(-order["sequences"] // order["stride"])):
+        rows = spark.read.schema("slot long, tokens binary").parquet(f"{path}/shards/shard={shard}")
+        yield rows.where(F.col("slot") >= slot).coalesce(1).sortWithinPartitions("slot")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -103,12 +104,19 @@ def test_training_order_round_trip(spark, scratch):
     frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
     sequences = training_order.fixed_sequences(frame, length=64).cache()
     count = training_order.write_in_order(sequences, f"{scratch}/order", key=3, stride=10)
-    rows = training_order.read_from(spark, f"{scratch}/order", stride=10).collect()
+    rows = training_order.read_from(spark, f"{scratch}/order").collect()
     assert sorted(r["slot"] for r in rows) == list(range(count))
     assert all(r["shard"] == r["slot"] // 10 for r in rows)
     assert sorted(bytes(r["tokens"]) for r in rows) == sorted(bytes(r["tokens"]) for r in sequences.collect())
-    assert sorted(r["slot"] for r in training_order.read_from(spark, f"{scratch}/order", 17, stride=10).collect()) == list(range(17, count))
+    assert sorted(r["slot"] for r in training_order.read_from(spark, f"{scratch}/order", 17).collect()) == list(range(17, count))
+    tokens = {r["slot"]: r["tokens"] for r in rows}
+    for slot in (0, 17, count - 1, count):
+        in_order = [r for shard in training_order.shards_from(spark, f"{scratch}/order", slot) for r in shard.collect()]
+        assert [(r["slot"], r["tokens"]) for r in in_order] == [(s, tokens[s]) for s in range(slot, count)]
+    assert all(len(list(shard.glob("*.parquet"))) == 1 for shard in Path(scratch, "order", "shards").glob("shard=*"))
     assert training_order.write_in_order(sequences.limit(0), f"{scratch}/none", key=3) == 0
+    assert training_order.read_from(spark, f"{scratch}/none").count() == 0
+    assert not list(training_order.shards_from(spark, f"{scratch}/none"))
 
 
 def test_urls_by_rule_and_reputation(spark):
