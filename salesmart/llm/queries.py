@@ -56,9 +56,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
+    """Every document as SentencePiece ids, and whether they give back its text; null for a null text."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return sentence_pieces.encode_texts(documents).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    pieces = sentence_pieces.encode_texts(documents, decoded="decoded")
+    restored = (F.col("decoded") == F.col("text")).alias("restored")
+    return pieces.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", restored)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

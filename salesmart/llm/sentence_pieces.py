@@ -93,34 +93,48 @@ class Encoder:
         return runs_of_texts(self.table, lambda t: _WORDS.findall(MARK + t.replace(" ", MARK)) if t else [], texts)
 
 
-def decode(pieces: Pieces, ids: np.ndarray) -> str:
-    """The text of piece ids."""
-    byte_of = {int(i): bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-    text = b"".join(byte_of.get(int(i)) or pieces.texts[i].encode() for i in ids).decode("utf-8", "replace")
-    return text.replace(MARK, " ").removeprefix(" ")
+def piece_bytes(pieces: Pieces) -> list[bytes]:
+    """Per id, the bytes that a piece stands for, with markers as spaces."""
+    found = [text.replace(MARK, " ").encode() for text in pieces.texts]
+    for byte, i in enumerate(pieces.byte_ids):
+        found[i] = bytes([byte])
+    return found
 
 
-def encode_texts(frame: DataFrame, text: str = "text", to: str = "piece_ids", model: str | None = None) -> DataFrame:
+def decode(found: list[bytes], ids: list[int]) -> str:
+    """The text of piece ids, given the bytes of all pieces."""
+    return b"".join(map(found.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
+def encode_texts(
+    frame: DataFrame, text: str = "text", to: str = "piece_ids", model: str | None = None, decoded: str | None = None
+) -> DataFrame:
     """Add the array column ``to`` with the piece ids of column ``text``.
 
-    A null text gives null, an empty one an empty array; repeated rows stay.
-    A column already named ``to`` is replaced. Each task streams its rows; the
-    vocabulary (a file of fixed size) is read once on the driver and broadcast.
+    With ``decoded``, a string column of that name holds the text that the ids
+    give back. A null text gives nulls, an empty one an empty array and text;
+    repeated rows stay. Columns already named like the new ones are replaced.
+    Each task streams its rows; the vocabulary (a file of fixed size) is read
+    once on the driver and broadcast.
     """
-    spark = frame.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_pieces(model))
-    kept = frame.drop(to)
-    schema = kept.withColumn(to, F.lit(None).cast("array<int>")).schema
+    vocabulary = frame.sparkSession.sparkContext.broadcast(read_pieces(model))
+    new = {to: "array<int>"} | ({decoded: "string"} if decoded else {})
+    own = [c for c in frame.columns if c not in new]
+    kept = frame.select(*[F.col(f"`{c}`") for c in own])
+    schema = kept.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in new.items()]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder, found = Encoder(vocabulary.value), piece_bytes(vocabulary.value)
         for batch in batches:
             texts = batch.column(text).to_pylist()
             ids = list(encoder.encode([t or "" for t in texts]))
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]) if ids else [0]
             flat = pa.array(np.concatenate(ids) if ids else [], pa.int32())
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=pa.array([t is None for t in texts]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, to])
+            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=pa.array([t is None for t in texts], pa.bool_()))]
+            if decoded:
+                back = [None if t is None else decode(found, i.tolist()) for t, i in zip(texts, ids, strict=True)]
+                columns.append(pa.array(back, pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*own, *new])
 
     return kept.mapInArrow(run, schema)
 
@@ -132,9 +146,9 @@ def decode_pieces(frame: DataFrame, ids: str = "piece_ids", to: str = "decoded",
     schema = kept.withColumn(to, F.lit(None).cast("string")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary.value
+        found = piece_bytes(vocabulary.value)
         for batch in batches:
-            texts = [None if i is None else decode(pieces, i) for i in batch.column(ids).to_pylist()]
+            texts = [None if i is None else decode(found, i) for i in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, to])
 
     return kept.mapInArrow(run, schema)
