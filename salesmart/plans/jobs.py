@@ -422,6 +422,11 @@ def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return A.customer_retention_by_cohort(star.fact_sales, star.dim_customer, star.dim_date)
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return A.customer_value_scores(star.fact_sales, star.dim_customer, star.dim_date)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs that orders share (stores the products of each order first)."""
     star = read_star(spark, folder)
