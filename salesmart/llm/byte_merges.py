@@ -72,6 +72,9 @@ class ByteMerges:
         self.words = regex.compile(split).findall
         self.tokens = {i: token for token, i in ranks.items()}
         self.table = WordTable(self._encode_words, limit=800_000)
+        self.token_at = np.full(max(self.tokens) + 1, None, object)
+        for i, token in self.tokens.items():
+            self.token_at[i] = token
         self.length = {i: len(token) for token, i in ranks.items()}
         self.furthest = max(self.length.values())
         self.trie = ahocorasick.Automaton()
@@ -150,8 +153,11 @@ class ByteMerges:
         """Per text its token ids; a text's words are encoded apart, each distinct one once."""
         return runs_of_texts(self.table, self.words, texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: list[int] | np.ndarray) -> bytes:
+        ids = np.asarray(ids, np.int64)
+        if len(ids) and ids.min() < 0:
+            raise IndexError(f"token id {ids.min()} is below 0")
+        return b"".join(self.token_at[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -168,7 +174,7 @@ def byte_merges(path: str | None = None) -> ByteMerges:
 
 def _bytes_of(encoder: ByteMerges, ids: pa.ListArray) -> pa.Array:
     # Row by row: a batch of Python numbers would take ten times the memory.
-    return pa.array([encoder.decode(row.values.to_pylist()) if row.is_valid else None for row in ids], pa.binary())
+    return pa.array([encoder.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None for row in ids], pa.binary())
 
 
 def _id_lists(encoder: ByteMerges, texts: list[str | None]) -> pa.ListArray:
