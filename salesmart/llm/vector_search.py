@@ -1,23 +1,31 @@
 """Exact top-k search by inner product over whole-number vectors.
 
-Vectors are dealt into shards by their id, queries into blocks. Each shard
-builds a ball tree; a query visits its leaves in the order of their bound, the
-highest inner product that any vector in the ball can reach, and stops when
-the bound falls below its kth score. Scores over a small set of vectors that
-all shards share give every query a kth score to start from.
+Vectors are dealt into shards by their id, and each shard builds one ball tree.
+The queries stream past it. A query enters a node only if its bound, the highest
+inner product that any vector in the ball can reach, is not below the query's
+kth score so far; it visits the leaves left over in the order of their bounds.
+
+An eighth of the shards is searched first. The kth scores found there go with
+the queries to all other shards, which can then leave out most of their nodes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a leaf and in a shard, queries in a block, and vectors that set the first bounds.
-LEAF, SHARD, BLOCK, FIRST = 64, 8192, 2048, 512
+from salesmart.llm.stored import Scratch
+from salesmart.session import materialize
+
+#: Vectors in a leaf and in a shard, about, and queries whose bounds a task holds at once.
+LEAF, SHARD, BLOCK = 64, 32768, 1024
+#: One in so many shards is searched first.
+FIRST = 8
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
@@ -29,64 +37,65 @@ def whole_numbers(vector: Column, scale: int = 1024) -> Column:
 class BallTree:
     """Vectors split at the median of their widest direction until leaves are small."""
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.order = np.arange(len(vectors))
-        bounds, todo = [], [(0, len(vectors))]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        order = np.arange(len(vectors))
+        self.parents: list[int] = []
+        self.leaves: list[tuple[int, int, int]] = []
+        self.balls: list[tuple[np.ndarray, float]] = []
+        todo = [(0, len(vectors), -1)]
         while todo:
-            a, b = todo.pop()
-            if b - a <= LEAF:
-                bounds.append((a, b))
+            start, end, parent = todo.pop()
+            part = vectors[order[start:end]]
+            centre = part.mean(0)
+            apart = part - centre
+            distance = (apart**2).sum(1)
+            node = len(self.parents)
+            self.parents.append(parent)
+            self.balls.append((centre, math.sqrt(distance.max())))
+            if end - start <= LEAF:
+                self.leaves.append((node, start, end))
                 continue
-            part = vectors[self.order[a:b]]
-            direction = part[((part - part.mean(0)) ** 2).sum(1).argmax()] - part.mean(0)
-            middle = (b - a) // 2
-            self.order[a:b] = self.order[a:b][np.argpartition(part @ direction, middle)]
-            todo += [(a, a + middle), (a + middle, b)]
-        self.leaves = sorted(bounds)
-        centre = [vectors[self.order[a:b]].mean(0) for a, b in self.leaves]
-        self.centres = np.array(centre)
-        self.radii = np.array(
-            [np.sqrt(((vectors[self.order[a:b]] - c) ** 2).sum(1).max()) for (a, b), c in zip(self.leaves, centre, strict=True)]
-        )
-
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """Per query and leaf, a number that no inner product in the leaf exceeds."""
-        length = np.sqrt((queries**2).sum(1))[:, None]
-        reach = queries @ self.centres.T + length * self.radii
-        return reach + 1e-9 * np.abs(reach) + 1  # for rounding
-
-
-def search_shard(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` vectors of a shard for each query, as query numbers, ids and scores.
-
-    ``kth`` has a score per query that ``k`` vectors are known to reach; lower
-    ones are left out. Ties go to smaller ids; a query's own id doesn't count.
-    """
-    tree = BallTree(vectors)
-    bound = tree.bounds(queries)
-    visit = np.argsort(-bound, axis=1, kind="stable")
-    asked, found, scores = [], [], []
-    for q in range(len(queries)):
-        least, best_ids, best = kth[q], np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, visit.shape[1], 8):
-            leaves = [leaf for leaf in visit[q, start : start + 8] if bound[q, leaf] >= least]
-            if not leaves:
-                break
-            rows = np.concatenate([tree.order[slice(*tree.leaves[leaf])] for leaf in leaves])
-            score = vectors[rows] @ queries[q]
-            near = (score >= least) & (ids[rows] != query_ids[q])
-            best_ids, best = np.concatenate([best_ids, ids[rows][near]]), np.concatenate([best, score[near]])
-            if len(best) > k:
-                top = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[top], best[top]
-            if len(best) == k:
-                least = max(least, best.min())
-        asked.append(np.full(len(best), q))
-        found.append(best_ids)
-        scores.append(best)
-    return np.concatenate(asked), np.concatenate(found), np.concatenate(scores)
+            half = (end - start) // 2
+            order[start:end] = order[start:end][np.argpartition(part @ apart[distance.argmax()], half)]
+            todo += [(start, start + half, node), (start + half, end, node)]
+        self.ids, self.vectors = ids[order], vectors[order]
+
+    def leaf_bounds(self, queries: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Per query and leaf, a number that no inner product in the leaf exceeds.
+
+        It is minus infinity where the leaf or a node above it can't reach ``least``.
+        """
+        length = np.sqrt((queries**2).sum(1))
+        bounds = np.full((len(self.parents), len(queries)), -np.inf)
+        for node, (parent, (centre, radius)) in enumerate(zip(self.parents, self.balls, strict=True)):
+            entered = np.flatnonzero(bounds[parent] > -np.inf) if node else np.arange(len(queries))
+            reach = queries[entered] @ centre + length[entered] * radius
+            reach += 1e-9 * (np.abs(reach) + length[entered] * (radius + np.abs(centre).sum())) + 1  # for rounding
+            bounds[node, entered] = np.where(reach >= least[entered], reach, -np.inf)
+        return bounds[[node for node, _, _ in self.leaves]].T
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> Iterator[tuple]:
+        """Per query its id and the ids and scores of its best ``k`` vectors that reach ``least``.
+
+        Ties go to smaller ids; a query's own id doesn't count.
+        """
+        bounds = self.leaf_bounds(queries, least)
+        for query_id, query, kth, bound in zip(query_ids, queries, least, bounds, strict=True):
+            best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+            visit = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound > -np.inf)]
+            for at in range(0, len(visit), 8):
+                leaves = [self.leaves[leaf] for leaf in visit[at : at + 8] if bound[leaf] >= kth]
+                if not leaves:
+                    break
+                rows = np.concatenate([np.arange(start, end) for _, start, end in leaves])
+                score = self.vectors[rows] @ query
+                near = (score >= kth) & (self.ids[rows] != query_id)
+                best_ids, best = np.concatenate([best_ids, self.ids[rows][near]]), np.concatenate([best, score[near]])
+                if len(best) >= k:
+                    top = np.lexsort((best_ids, -best))[:k]
+                    best_ids, best = best_ids[top], best[top]
+                    kth = max(kth, best[-1])
+            yield query_id, best_ids, best
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -96,14 +105,34 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _first_bounds(queries: pd.DataFrame, first: tuple[np.ndarray, list], width: int, k: int) -> np.ndarray:
-    ids, vectors = first
-    if len(ids) <= k:
-        return np.full(len(queries), -np.inf)
-    matrix = _matrix(queries["vector"], width)
-    score = matrix @ _matrix(pd.Series(vectors), width).T
-    score[queries["vec_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-    return np.partition(score, -k, axis=1)[:, -k]
+def _search_shards(rows: DataFrame, width: int, k: int) -> DataFrame:
+    """Rows (query_id, vec_id, score) from rows of shards: vectors have no ``least``, queries do."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, tree, held = None, None, []
+        for batch in batches:
+            for (number, asks), part in batch.groupby(["shard", "asks"]):
+                if number != shard:
+                    shard, tree, held = number, None, []
+                ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], width)
+                if not asks:
+                    held.append((ids, vectors))
+                    continue
+                if held:
+                    tree, held = BallTree(*map(np.concatenate, zip(*held, strict=True))), []
+                for at in range(0, len(ids) if tree else 0, BLOCK):
+                    some = slice(at, at + BLOCK)
+                    found = list(tree.search(ids[some], vectors[some], part["least"].to_numpy()[some], k))
+                    asked = np.repeat([q for q, _, _ in found], [len(near) for _, near, _ in found])
+                    near, score = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+                    yield pd.DataFrame({"query_id": asked, "vec_id": near, "score": score.astype(np.int64)})
+
+    return rows.mapInPandas(search, "query_id long, vec_id long, score long")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -115,38 +144,26 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     greatest vector counts. A shorter vector counts as ending in zeros. Scores
     are exact up to 2^53.
     """
-    present = lambda frame: frame.select("vec_id", "vector").dropna()
-    vectors, queries = present(vectors), present(queries)
-    size = vectors.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"), F.count_if(F.size("vector") > 0)).first()
-    asked = queries.count()
-    width = size["width"] or 0
-    shards, blocks = max(1, math.ceil(size["rows"] / SHARD)), max(1, math.ceil(asked / BLOCK))
-    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    leading = vectors.withColumn("length", length).orderBy(F.desc("length"), "vec_id").limit(FIRST).dropDuplicates(["vec_id"]).collect()
-    first = (np.array([r["vec_id"] for r in leading], np.int64), [r["vector"] for r in leading])
-
-    number = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = vectors.withColumns({"shard": number(shards), "block": every(blocks)})
-    asking = queries.withColumns({"shard": every(shards), "block": number(blocks)})
-
-    def search(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "vec_id", "score"]
-        if not len(rows) or not len(asking):
-            return pd.DataFrame({c: np.zeros(0, np.int64) for c in columns})
-        one_each = lambda f: f.assign(vector=f["vector"].map(tuple)).sort_values(["vec_id", "vector"]).drop_duplicates("vec_id", keep="last")
-        rows, asking = one_each(rows), one_each(asking)
-        query_ids = asking["vec_id"].to_numpy()
-        kth = _first_bounds(asking, first, width, k)
-        q, found, score = search_shard(
-            rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), query_ids, _matrix(asking["vector"], width), kth, k
-        )
-        return pd.DataFrame(dict(zip(columns, (query_ids[q], found, score.astype(np.int64)), strict=True)))
-
-    found = (
-        dealt.groupBy("shard", "block")
-        .cogroup(asking.groupBy("shard", "block"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    spark = vectors.sparkSession
+    scratch = Scratch(spark, "vectors")
+    one_each = lambda frame: frame.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    vectors, queries = scratch.store(one_each(vectors)), scratch.store(one_each(queries))
+    size = vectors.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")).first()
+    shards = max(1, math.ceil(size["rows"] / SHARD))
+    first = math.ceil(shards / FIRST)
+    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+
+    found, known = None, queries.withColumn("least", F.lit(-math.inf))
+    for start, end in ((0, first), (first, shards)):
+        if start == end:
+            continue
+        rows = dealt.where(F.col("shard").between(start, end - 1)).withColumns({"asks": F.lit(False), "least": F.lit(None).cast("double")})
+        asking = known.withColumns({"shard": F.explode(F.sequence(F.lit(start), F.lit(end - 1))), "asks": F.lit(True)})
+        together = rows.unionByName(asking).repartition(end - start, "shard").sortWithinPartitions("shard", "asks")
+        new = scratch.store(_search_shards(together, width=size["width"] or 0, k=k))
+        found = new if found is None else found.unionByName(new)
+        kth = _best(new, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("kth"))
+        known = queries.join(kth, "vec_id", "left").select("vec_id", "vector", F.coalesce("kth", F.lit(-math.inf)).alias("least"))
+    best = materialize(_best(found, k).select("query_id", "rank", "vec_id", "score"))
+    scratch.remove()
+    return best

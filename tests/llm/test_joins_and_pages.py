@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import host_reputation, main_text, near_duplicates, training_order, tree_match, vector_search
 from salesmart.llm.components import connected_components
@@ -90,6 +91,25 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
     few = vectors.where("vec_id < 3")
     assert vector_search.top_k(few, few).count() == 6
+    smaller = vectors.where("vec_id < 50").select("vec_id", F.transform("vector", lambda x: F.least(x, F.lit(0)) - 1).alias("vector"))
+    repeated = vectors.unionByName(smaller).unionByName(vectors)
+    assert vector_search.top_k(repeated, vectors.where("vec_id % 20 = 0"), 5).orderBy("query_id", "rank").collect() == found
+
+
+def test_ball_tree_leaves_out_only_what_is_too_low(monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF", 4)
+    chance = np.random.default_rng(2)
+    groups = chance.integers(-5000, 5000, (12, 5)).repeat(30, axis=0)
+    vectors = (groups + chance.integers(-50, 50, groups.shape)).astype(float)
+    tree = vector_search.BallTree(np.arange(len(vectors)), vectors)
+    queries = vectors[::30]
+    scores = queries @ tree.vectors.T
+    least = np.sort(scores, axis=1)[:, -10]
+    bounds = tree.leaf_bounds(queries, least)
+    for leaf, (_, start, end) in enumerate(tree.leaves):
+        highest = scores[:, start:end].max(1)
+        assert ((bounds[:, leaf] >= highest) | (highest < least)).all()
+    assert (bounds == -np.inf).mean() > 0.5
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 64, 1000])
