@@ -110,6 +110,45 @@ def dimension_sizes(
     return dict(zip(("customers", "products", "shipping", "regions"), flags))
 
 
+def with_places(
+    keyed: DataFrame,
+    shipping: DataFrame,
+    regions: DataFrame,
+    small: dict[str, bool] | None = None,
+    origin: tuple[str, ...] = (),
+) -> DataFrame:
+    """Fact rows of lines that have their customer and product keys: adds all other keys and the amount.
+
+    ``small`` says which dimensions may be broadcast; those not named are measured.
+    """
+    small = small or {}
+    with_shipping = skew_join(
+        keyed,
+        shipping.select("ShippingKey", "Ship_Mode"),
+        "Ship_Mode",
+        "Ship_Mode",
+        other_is_small=small.get("shipping"),
+    )
+    with_region = skew_join_many(
+        with_shipping,
+        regions.select("RegionKey", *[F.col(c).alias(f"_r_{c}") for c in REGION_ATTRS]),
+        [(c, f"_r_{c}") for c in REGION_ATTRS],
+        other_is_small=small.get("regions"),
+    )
+    fact = with_region.select(
+        "Order_ID",
+        date_key("Order_Date").alias("OrderDateKey"),
+        date_key("Ship_Date").alias("ShipDateKey"),
+        "CustomerKey",
+        "ProductKey",
+        "ShippingKey",
+        "RegionKey",
+        cents("Sales").alias("Sales"),
+        *origin,
+    )
+    return conform(fact, "fact_sales", origin)
+
+
 def fact_sales(
     clean: DataFrame,
     customers: DataFrame,
@@ -188,31 +227,7 @@ def fact_sales(
         ).drop(*[f"_p_{c}" for c in PRODUCT_ATTRS])
     else:
         raise ValueError(f"match_on must be 'id' or 'attributes', not {match_on!r}")
-    with_shipping = skew_join(
-        with_product,
-        shipping.select("ShippingKey", "Ship_Mode"),
-        "Ship_Mode",
-        "Ship_Mode",
-        other_is_small=small["shipping"],
-    )
-    with_region = skew_join_many(
-        with_shipping,
-        regions.select("RegionKey", *[F.col(c).alias(f"_r_{c}") for c in REGION_ATTRS]),
-        [(c, f"_r_{c}") for c in REGION_ATTRS],
-        other_is_small=small["regions"],
-    )
-    fact = with_region.select(
-        "Order_ID",
-        date_key("Order_Date").alias("OrderDateKey"),
-        date_key("Ship_Date").alias("ShipDateKey"),
-        "CustomerKey",
-        "ProductKey",
-        "ShippingKey",
-        "RegionKey",
-        cents("Sales").alias("Sales"),
-        *origin,
-    )
-    return conform(fact, "fact_sales", origin)
+    return with_places(with_product, shipping, regions, small, origin)
 
 
 @dataclass

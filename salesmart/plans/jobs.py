@@ -19,6 +19,7 @@ from salesmart.operators import validate as V
 from salesmart.plans import analysis as A
 from salesmart.plans import dashboard as D
 from salesmart.plans import etl as E
+from salesmart.plans import history as H
 from salesmart.plans import incremental as INC
 from salesmart.plans import repair as P
 from salesmart.plans import reports as R
@@ -206,6 +207,16 @@ def repair_star(spark: SparkSession, folder: str) -> DataFrame:
     return P.repair_star(spark, read_star(spark, folder), scratch_location(spark, "repaired"))
 
 
+def build_star_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a star with dated customers and products to a fresh location; returns each version's sales."""
+    return H.build_star_with_history(spark, *_raw(spark, folder), scratch_location(spark, "star-with-history"))
+
+
+def monthly_sales_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales after each month of deliveries (stores the cleaned lines first)."""
+    return H.monthly_sales_as_known(_clean_ordered(spark, folder), read_export_files(spark, folder))
+
+
 def sql_source(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Any SQL over the stored star's six tables (default: sales per region and year)."""
     default = (
