@@ -3,8 +3,8 @@
 Labelled pages give each host a count of good and bad outcomes. Most hosts have
 few, so each rate is shrunk by a beta-binomial prior towards that of the
 registered domain, which is shrunk towards its suffix, and that towards the
-whole. How strongly follows from the spread of the rates. A host is blocked
-when even the lower bound of its bad rate is high.
+whole. How strongly follows from the spread of each level's rates around those
+of the level above. A host is blocked when even the lower bound of its bad rate is high.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _suffix_and_domain(host: Column) -> tuple[Column, Column]:
+    """Suffix and registered domain; an IP address is a domain of its own, and all of them share an empty suffix."""
     name = F.regexp_replace(host, r":[0-9]*$", "")
+    address = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
     suffix = F.regexp_extract(name, rf"((?:(?<=\.)(?:{SHARED_LABELS})\.[a-z]{{2}}|[^.]*))$", 1)
-    return suffix, F.regexp_extract(name, rf"((?:[^.]+\.)?(?:(?<=\.)(?:{SHARED_LABELS})\.[a-z]{{2}}|[^.]*))$", 1)
+    domain = F.regexp_extract(name, rf"((?:[^.]+\.)?(?:(?<=\.)(?:{SHARED_LABELS})\.[a-z]{{2}}|[^.]*))$", 1)
+    return F.when(address, F.lit("")).otherwise(suffix), F.when(address, name).otherwise(domain)
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
@@ -49,18 +52,20 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def _strength(rates: DataFrame, mean: float) -> float:
-    """How many outcomes the prior counts as, from the spread of rates (method of moments)."""
-    row = rates.agg(
-        F.sum("total").alias("n"),
-        F.sum(F.col("total") * F.pow(F.col("bad") / F.col("total") - mean, 2)).alias("spread"),
-        F.count("*").alias("groups"),
+def _strength(groups: DataFrame, above: Column) -> float:
+    """How many outcomes the rate ``above`` counts as for each group (method of moments).
+
+    Rates of groups spread around it by chance alone, which the number of
+    outcomes explains, and by real differences, which make the prior weaker.
+    """
+    chance = above * (1 - above)
+    row = groups.agg(
+        F.sum(chance * (F.col("total") - 1)).alias("room"),
+        F.sum(F.col("total") * F.pow(F.col("bad") / F.col("total") - above, 2) - chance).alias("beyond"),
     ).first()
-    chance = mean * (1 - mean)
-    if not row["n"] or not chance:
+    if not row["room"]:
         return 10.0
-    beyond = max(row["spread"] - chance * row["groups"], 0.0) / row["n"]  # spread beyond that of sampling
-    return min(1000.0, max(2.0, chance / beyond - 1 if beyond else 1000.0))
+    return min(1000.0, max(2.0, row["room"] / row["beyond"] - 1)) if row["beyond"] > 0 else 1000.0
 
 
 def host_reputation(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float, float]:
@@ -82,10 +87,11 @@ def host_reputation(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     mean = (1 + (whole["bad"] or 0)) / (2 + (whole["total"] or 0))
     suffixes, domains = hosts.groupBy("suffix").agg(*sums), hosts.groupBy("suffix", "domain").agg(*sums)
     shrunk = lambda towards, strength: (F.col("bad") + strength * towards) / (F.col("total") + strength)
-    suffixes = materialize(suffixes.select("suffix", shrunk(F.lit(mean), _strength(suffixes, mean)).alias("suffix_rate")))
-    domains = domains.join(suffixes, "suffix")
-    domains = materialize(domains.select("domain", shrunk(F.col("suffix_rate"), _strength(domains, mean)).alias("domain_rate")))
-    return hosts.select("host", "bad", "total"), domains, suffixes, mean, _strength(hosts, mean)
+    suffixes = materialize(suffixes.select("suffix", shrunk(F.lit(mean), _strength(suffixes, F.lit(mean))).alias("suffix_rate")))
+    domains = domains.join(if_small(suffixes), "suffix")
+    domains = materialize(domains.select("domain", shrunk(F.col("suffix_rate"), _strength(domains, F.col("suffix_rate"))).alias("domain_rate")))
+    strength = _strength(hosts.join(if_small(domains), "domain"), F.col("domain_rate"))
+    return hosts.select("host", "bad", "total"), domains, suffixes, mean, strength
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:

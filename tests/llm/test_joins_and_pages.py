@@ -165,6 +165,46 @@ def test_urls_by_rule_and_reputation(spark):
     assert host_reputation.judge_urls(pages.limit(0), outcomes, rules).count() == 0
 
 
+def test_host_bounds_equal_a_direct_computation(spark):
+    # Bad and all outcomes of made-up hosts, below their domain and suffix.
+    hosts = {
+        ("com", "x.com", "a.x.com"): (9, 10),
+        ("com", "x.com", "b.x.com"): (30, 40),
+        ("com", "y.com", "y.com"): (1, 50),
+        ("org", "z.org", "z.org"): (0, 3),
+        ("co.uk", "w.co.uk", "v.w.co.uk"): (2, 20),
+        ("", "10.0.0.1", "10.0.0.1"): (19, 20),
+        ("", "10.9.9.1", "10.9.9.1"): (0, 20),
+    }
+    rows = [(f"http://{h}/{i}", i < bad) for (*_, h), (bad, total) in hosts.items() for i in range(total)]
+    pages = spark.createDataFrame([(f"http://{h}/",) for *_, h in hosts], "url string")
+    found = host_reputation.judge_urls(pages, spark.createDataFrame(rows, "url string, bad boolean"), {}).collect()
+
+    def shrunk(groups, above):
+        room = sum(above(g) * (1 - above(g)) * (n - 1) for g, (_, n) in groups.items())
+        beyond = sum(n * (bad / n - above(g)) ** 2 - above(g) * (1 - above(g)) for g, (bad, n) in groups.items())
+        strength = min(1000, max(2, room / beyond - 1)) if beyond > 0 else 1000
+        return {g: ((bad + strength * above(g)) / (n + strength), n + strength) for g, (bad, n) in groups.items()}
+
+    def level(depth):
+        sums = {}
+        for name, (bad, total) in hosts.items():
+            before = sums.get(name[:depth], (0, 0))
+            sums[name[:depth]] = (before[0] + bad, before[1] + total)
+        return sums
+
+    whole = level(0)[()]
+    rates = {(): ((1 + whole[0]) / (2 + whole[1]), 0)}
+    for depth in (1, 2, 3):
+        rates |= shrunk(level(depth), lambda g: rates[g[:-1]][0])
+    for r in found:
+        rate, n = next(v for g, v in rates.items() if len(g) == 3 and g[2] == r["host"])
+        bound = max(0, rate - host_reputation.DEVIATIONS * (rate * (1 - rate) / (n + 1)) ** 0.5)
+        assert r["bad_rate_bound"] == pytest.approx(bound)
+        assert (r["verdict"] == "block") == (bound > host_reputation.BLOCKED_FROM)
+    assert {r["host"] for r in found if r["verdict"] == "block"} >= {"10.0.0.1", "b.x.com"}
+
+
 def _page(i, body):
     return (
         f"<!DOCTYPE html><html><head><title>t{i}</title><script>var a = '<p>';</script></head><body>"
