@@ -29,13 +29,16 @@ def documents_in_known_languages(spark: SparkSession, docs: DataFrame, folder: s
     Unless its label says the same, a document must also read like the labelled ones of that language.
     """
     model = language.learn_languages(docs)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "lang")
+    # Other columns may have any names; each text is handed over once.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    rows = docs.select(rest.alias("row"), "text", "lang")
     found = language.identify_languages(rows, model)
     usual = F.col("lang").eqNullSafe(F.col("lang_pred"))
     for name, least in language.least_char_scores(docs, model).items():
         usual = usual | (F.col("lang_pred") == name) & (F.col("char_score") >= least)
     clear = found.where(usual & (F.col("score") >= LEAST_SCORE))
-    return clear.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+    columns = {"text": F.col("text"), "lang": F.col("lang_pred")}
+    return clear.select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

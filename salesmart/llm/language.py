@@ -15,12 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.lattice import find_pieces, forward, log_forward, piece_shares
 from salesmart.llm.sentence_pieces import MARK, Pieces, read_pieces
-from salesmart.llm.word_table import WordTable, runs_of_texts
+from salesmart.llm.word_table import WordTable, in_groups, runs_of_texts
 from salesmart.session import materialize
 
 #: Longest word whose probability a plain number can hold. Longer ones are
@@ -29,6 +29,10 @@ RUN = 24
 #: Chance of a character outside the vocabulary, the same in every language.
 UNKNOWN_CHANCE = 1e-9
 UNDETERMINED = "und"
+#: Characters of words whose segmentations are held at once.
+LATTICE_CHARS = 100_000
+#: Distinct words whose scores a task remembers.
+KEPT_WORDS = 200_000
 #: How far below the median of a language's texts one may lie, in distances from there to the lowest twentieth.
 FAR_BELOW = 4.0
 _LETTER = regex.compile(r"\p{L}")
@@ -51,8 +55,7 @@ def _runs(words: list[str]) -> tuple[list[str], np.ndarray]:
     return runs, np.repeat(np.arange(len(words)), [-(-len(w) // RUN) for w in marked])
 
 
-def word_scores(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndarray:
-    """Log-probability of each word in each language, over all segmentations."""
+def _scores_of_some(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndarray:
     scores = np.zeros((len(words), chance.shape[1]))
     marked = [MARK + w for w in words]
     long = np.fromiter((len(w) > RUN for w in marked), bool, len(marked))
@@ -63,12 +66,14 @@ def word_scores(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndar
     return scores
 
 
-def _in_sample(rows: DataFrame, texts_per_language: int, seed: int, counts: dict[str, int] | None = None) -> Column:
-    """Whether a labelled text belongs to a sample of about so many of each language."""
-    counts = counts or {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    bounds = [F.lit(x) for k, n in counts.items() for x in (k, int(texts_per_language * 2**30 / n))]
-    bound = F.create_map(*bounds)[F.col("lang")] if bounds else F.lit(0)
-    return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**30)) < bound
+def word_scores(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndarray:
+    """Log-probability of each word in each language, over all segmentations.
+
+    The lattices of many words take far more memory than the words, so they are
+    made for ``LATTICE_CHARS`` characters at a time.
+    """
+    groups = [_scores_of_some(some, pieces, chance) for some in in_groups(words, LATTICE_CHARS)]
+    return np.concatenate(groups) if groups else np.zeros((0, chance.shape[1]))
 
 
 def learn_languages(
@@ -76,14 +81,13 @@ def learn_languages(
     text: str = "text",
     lang: str = "lang",
     vocabulary: str | None = None,
-    texts_per_language: int = 2000,
     rounds: int = 3,
 ) -> LanguageModel:
-    """Fit piece probabilities from labelled texts; rows with a null text or language don't count.
+    """Fit piece probabilities from all labelled texts; rows with a null text or language don't count.
 
-    The fit uses a sample of about ``texts_per_language`` whole texts of each
-    language, chosen by a hash of the text; language shares use all rows. What
-    reaches the driver is one row per language and per piece used in it.
+    Each distinct word of a language is cut into pieces once a round, however
+    often it occurs. What reaches the driver is one row per language and per
+    piece used in it.
     """
     pieces = read_pieces(vocabulary)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
@@ -93,8 +97,7 @@ def learn_languages(
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((size, 0)), pieces)
     words = materialize(
-        rows.where(_in_sample(rows, texts_per_language, 0, counts))
-        .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+        rows.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word")
         .count()
@@ -106,16 +109,17 @@ def learn_languages(
         chance[pieces.unknown] = UNKNOWN_CHANCE
 
         def used(frames: Iterator[pd.DataFrame], chance: np.ndarray = chance) -> Iterator[pd.DataFrame]:
-            total = np.zeros(chance.shape)
+            flat = chance.T.reshape(-1, 1)  # one language after another, so that a word is cut for its own only
+            total = np.zeros(len(flat))
             for frame in frames:
                 runs, word = _runs(frame["word"].tolist())
                 lattice = find_pieces(shared.value.trie, runs, shared.value.unknown)
-                share, run = piece_shares(lattice, chance)
-                row = word[run]
-                column = frame["lang"].map(number).to_numpy()[row]
-                np.add.at(total, (lattice.piece, column), share[np.arange(len(row)), column] * frame["count"].to_numpy()[row])
-            piece, column = np.nonzero(total)
-            yield pd.DataFrame({"piece": piece, "lang": column, "used": total[piece, column]})
+                row = word[np.searchsorted(lattice.last, lattice.end)]
+                lattice.piece = lattice.piece + size * frame["lang"].map(number).to_numpy()[row]
+                share, _ = piece_shares(lattice, flat)
+                total += np.bincount(lattice.piece, share[:, 0] * frame["count"].to_numpy()[row], len(flat))
+            found = np.flatnonzero(total)
+            yield pd.DataFrame({"piece": found % size, "lang": found // size, "used": total[found]})
 
         sums = words.mapInPandas(used, "piece long, lang long, used double").groupBy("piece", "lang").agg(F.sum("used").alias("used"))
         found = sums.toPandas()
@@ -146,7 +150,7 @@ def identify_languages(frame: DataFrame, model: LanguageModel, text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        table = WordTable(lambda words: (word_scores(words, m.pieces, m.chance), np.ones(len(words), np.int64)))
+        table = WordTable(lambda words: (word_scores(words, m.pieces, m.chance), np.ones(len(words), np.int64)), KEPT_WORDS)
         for batch in batches:
             texts = [t if t and m.languages and _LETTER.search(t) else "" for t in batch.column(text).to_pylist()]
             names, scores, char_scores = [], [], []
@@ -168,18 +172,15 @@ def identify_languages(frame: DataFrame, model: LanguageModel, text: str = "text
     return kept.mapInArrow(run, schema)
 
 
-def least_char_scores(
-    labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", texts_per_language: int = 2500
-) -> dict[str, float]:
+def least_char_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[str, float]:
     """By language, the ``char_score`` below which a text is unlike the labelled ones of that language.
 
-    Taken from a sample of about ``texts_per_language`` labelled texts of each, chosen by a
-    hash. A language none of whose sampled texts is recognised has no limit.
+    All labelled texts count. A language none of whose texts is recognised has no limit.
     """
     if not model.languages:
         return {}
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    found = identify_languages(rows.where(_in_sample(rows, texts_per_language, 1)), model)
+    found = identify_languages(rows, model)
     usual = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("char_score", [0.05, 0.5]).alias("at")).collect()
     limits = {r["lang"]: r["at"][1] - FAR_BELOW * max(r["at"][1] - r["at"][0], 0.05) for r in usual}
     return {name: limits.get(name, -np.inf) for name in model.languages}

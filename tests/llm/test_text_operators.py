@@ -111,6 +111,17 @@ def test_languages_of_unseen_texts(spark, odd):
     assert {r["lang_pred"] for r in language.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_text_counts(spark):
+    texts = _texts([f"{w}{k}" for w in ENGLISH for k in range(100)], 5000, 16)
+    labelled = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    together = spark.createDataFrame([(" ".join(texts), "en")], labelled.schema)
+    model = language.learn_languages(labelled)
+    assert np.allclose(model.chance, language.learn_languages(together).chance, rtol=1e-9, atol=0)
+    scores = sorted(r["char_score"] for r in language.identify_languages(labelled, model).collect())
+    low, middle = scores[249], scores[2499]
+    assert language.least_char_scores(labelled, model)["en"] == middle - language.FAR_BELOW * max(middle - low, 0.05)
+
+
 def test_best_cuts_cost_least():
     chance = random.Random(6)
     for _ in range(50):
