@@ -39,6 +39,13 @@ def _batches(folder):
     return len([name for name in os.listdir(folder) if name.startswith("batch=")])
 
 
+def test_lateness_depends_on_earlier_files_of_the_same_batch(spark, landing, tmp_path):
+    S.run_monthly_sales_watermark(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
+    assert _batches(tmp_path / "out" / "months") == 1
+    found = {(r.Year, r.Month): (r.lines, r.Sales, r.late_lines) for r in S.monthly_sales_watermark_result(spark, f"{tmp_path}/out").collect()}
+    assert found == {(2021, 1): (1, Decimal("1.01"), 3), (2021, 6): (4, Decimal("28.00"), 0)}
+
+
 def test_repeats_in_files_of_the_same_batch(spark, landing, tmp_path):
     S.run_dedupe_lines(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
     assert _batches(tmp_path / "out" / "new_lines") == 1
