@@ -39,6 +39,16 @@ def _batches(folder):
     return len([name for name in os.listdir(folder) if name.startswith("batch=")])
 
 
+def test_region_totals_after_every_file(spark, landing, tmp_path):
+    S.run_sales_by_region(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
+    assert _batches(tmp_path / "out") == 1
+    steps = spark.read.parquet(f"{tmp_path}/out").orderBy("_arrived", "Region").select("Region", "lines", "Sales").collect()
+    east = [("East", 1, Decimal("1.01")), ("East", 3, Decimal("6.02")), ("East", 4, Decimal("10.02"))]
+    west = [("West", 2, Decimal("4.00")), ("West", 3, Decimal("20.00"))]
+    assert [tuple(r) for r in steps] == [east[0], west[0], east[1], east[2], west[1]]
+    assert {tuple(r) for r in S.sales_by_region_result(spark, f"{tmp_path}/out").collect()} == {east[2], west[1]}
+
+
 def test_lateness_depends_on_earlier_files_of_the_same_batch(spark, landing, tmp_path):
     S.run_monthly_sales_watermark(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
     assert _batches(tmp_path / "out" / "months") == 1
