@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from salesmart.operators.clean import modes_so_far, value_counts
 from salesmart.schema import EXPECTED_HEADER
 from salesmart.streaming import exports_stream as S
 
@@ -61,3 +62,11 @@ def test_repeats_in_files_of_the_same_batch(spark, landing, tmp_path):
     assert _batches(tmp_path / "out" / "new_lines") == 1
     found = {tuple(r) for r in S.dedupe_lines_result(spark, f"{tmp_path}/out").collect()}
     assert found == {("f0", 3, 2), ("f1", 3, 2), ("f2", 2, 1)}
+
+
+def test_modes_so_far(spark):
+    rows = [(1, "b"), (1, "a"), (2, None), (3, "b"), (4, "a"), (4, "a"), (5, "c")]
+    lines = spark.createDataFrame(rows, "place long, City string")
+    counts = value_counts(lines, ["City"], ["place"]).unionByName(lines.select("place").distinct(), allowMissingColumns=True)
+    found = modes_so_far(counts, lines.schema, ["City"], "place").orderBy("place").collect()
+    assert [r["City"] for r in found] == ["a", "a", "b", "a", "a"]
