@@ -31,6 +31,8 @@ from salesmart.sources.exports import ORDER, header_names
 # Cleaned columns in output order; Source_File and Line_No identify the line.
 CLEAN_COLUMNS = ("Source_File", "Line_No") + EXPECTED_HEADER
 IMPUTABLE = EXPECTED_HEADER
+#: Raw names of the typed columns that tell which line a row is.
+ADDRESS = {"Source_File": "file_name", "Line_No": "line_no", "Row_ID": "row_id"}
 
 
 def normalize_columns(files: DataFrame) -> DataFrame:
@@ -81,15 +83,15 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 
 
 def typed_columns() -> list[Column]:
-    """Typed cleaned columns of a raw line that passed validation."""
+    """Typed cleaned columns of a raw line; dates and amounts that can't be read are null."""
     cols = [F.col("file_name").alias("Source_File"), F.col("line_no").alias("Line_No")]
     for raw, clean in CLEAN_OF_RAW.items():
         if raw == "row_id":
             cols.append(F.col(raw).cast("bigint").alias(clean))
         elif raw in ("order_date", "ship_date"):
-            cols.append(parse_dmy(null_if_missing(raw)).alias(clean))
+            cols.append(parse_dmy(raw).alias(clean))
         elif raw == "sales":
-            cols.append(parse_sales(null_if_missing(raw)).cast(WIDE_DECIMAL).alias(clean))
+            cols.append(parse_sales(raw).cast(WIDE_DECIMAL).alias(clean))
         else:
             cols.append(null_if_missing(raw).alias(clean))
     return cols

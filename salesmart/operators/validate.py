@@ -15,6 +15,8 @@ A line occurrence fails a rule when:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ def _bad_sales(c: str) -> Column:
 
 
 def _too_long() -> Column:
-    lengths = [F.coalesce(F.length(c), F.lit(0)) for c in RAW_TEXT_COLUMNS]
-    return F.greatest(*lengths) > MAX_TEXT_LENGTH
+    # Characters are only counted in texts with enough bytes for so many.
+    long = [(F.octet_length(c) > MAX_TEXT_LENGTH) & (F.length(c) > MAX_TEXT_LENGTH) for c in RAW_TEXT_COLUMNS]
+    return reduce(Column.__or__, [F.coalesce(found, F.lit(False)) for found in long])
 
 
 def failed_rules(counted_fields: bool = False) -> Column:

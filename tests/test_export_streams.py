@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,16 @@ def test_region_totals_after_every_file(spark, landing, tmp_path):
     assert {tuple(r) for r in S.sales_by_region_result(spark, f"{tmp_path}/out").collect()} == {east[2], west[1]}
 
 
+def test_thousands_of_files_share_a_batch(spark, landing, tmp_path):
+    (tmp_path / "many").mkdir()
+    for i in range(1200):
+        shutil.copyfile(f"{landing}/9.parquet", tmp_path / "many" / f"{i}.parquet")
+    S.run_sales_by_region(spark, f"{tmp_path}/many", f"{tmp_path}/progress", f"{tmp_path}/out")
+    assert _batches(tmp_path / "out") == 1
+    found = {tuple(r) for r in S.sales_by_region_result(spark, f"{tmp_path}/out").collect()}
+    assert found == {("East", 1200, Decimal("1212.00")), ("West", 2400, Decimal("4800.00"))}
+
+
 def test_lateness_depends_on_earlier_files_of_the_same_batch(spark, landing, tmp_path):
     S.run_monthly_sales_watermark(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
     assert _batches(tmp_path / "out" / "months") == 1
