@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import cents
 from salesmart.operators import clean as C
 from salesmart.operators import model as M
-from salesmart.operators.joins import skew_join, skew_join_many
+from salesmart.operators.joins import skew_join
 from salesmart.operators.keys import number_in_order
 from salesmart.schema import CUSTOMER_ATTRS, MONEY_SUM, PRODUCT_ATTRS, STAR_TABLES
 from salesmart.session import Workspace
@@ -24,6 +24,18 @@ from salesmart.sources.exports import ORDER
 from salesmart.sources.warehouse import read_stored, write_tables
 
 
+#: What a line's fact row is made of, besides its amount.
+LINE_COLUMNS = ("Order_ID", "Order_Date", "Ship_Date", "Customer_ID", "Product_ID", "ShippingKey", "RegionKey")
+#: An ID and an order date as one text.
+ID_DAY = "_id_day"
+
+
+def id_on(business_id: str, day: str) -> Column:
+    """An ID and a date as one short text to join on, which differs wherever one of them does and is never null."""
+    named = F.coalesce(F.concat(F.lit(":"), business_id), F.lit(""))
+    return F.concat(F.coalesce(F.unix_date(day).cast("string"), F.lit("")), named)
+
+
 def dated_versions(lines: DataFrame, attrs: Sequence[str], filled: Column, key: str, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """Versions of each business ID, and the version that counts on each of its order dates.
 
@@ -32,32 +44,34 @@ def dated_versions(lines: DataFrame, attrs: Sequence[str], filled: Column, key:
     attributes. Lines marked ``filled`` only speak for IDs that have no others.
 
     Returns (``key``, ``attrs``, Valid_From, Valid_To), with no end for the
-    last version, and (ID, Order_Date, ``key``). Dates before the first version
+    last version, and (``id_on`` the order date, ``key``). Dates before the first version
     belong to it. Lines are reduced to one row per ID and date before they are
     put in order, so a frequent ID has no more rows to sort than days.
     """
     business_id, *rest = attrs
-    values = F.struct(*rest)
+    # Lines that aren't filled come last, so the last line of a day is one of them if there are any.
     days = lines.groupBy(business_id, "Order_Date").agg(
-        F.max_by(values, F.when(~filled, F.col(ORDER))).alias("stated"), F.max_by(values, ORDER).alias("any")
+        F.max_by(F.struct(*rest), F.struct(~filled, ORDER)).alias("any"), F.max(~filled).alias("is_stated")
     )
     of_id = Window.partitionBy(business_id)
     in_time = of_id.orderBy("Order_Date")
-    is_stated = F.max(F.col("stated").isNotNull()).over(of_id)
-    days = days.withColumn("now", F.when(is_stated, F.col("stated")).otherwise(F.col("any")))
+    counts = F.col("is_stated") | ~F.max("is_stated").over(of_id)
+    days = days.withColumn("now", F.when(counts, F.col("any")))
     before = F.last("now", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("starts", F.col("now").isNotNull() & ~F.col("now").eqNullSafe(before))
     start = F.when(F.col("starts"), F.col("Order_Date"))
     since = F.coalesce(F.last(start, ignorenulls=True).over(in_time), F.min(start).over(of_id))
-    days = space.store(days.select(business_id, "Order_Date", "now", "starts", since.alias("since")))
+    new = F.when(F.col("starts"), F.col("now")).alias("now")
+    days = space.store(days.select(business_id, "Order_Date", new, "starts", since.alias("since")))
 
     until = F.date_sub(F.lead("Order_Date").over(in_time), 1)
     versions = days.where("starts").select(business_id, "now.*", F.col("Order_Date").alias("Valid_From"), until.alias("Valid_To"))
     keyed = number_in_order(versions, ["Valid_From", business_id], key)
     keyed = space.store(keyed.select(F.col(key).cast("int").alias(key), *attrs, "Valid_From", "Valid_To"))
-    found = keyed.select(key, F.col(business_id).alias("_id"), F.col("Valid_From").alias("_from"))
-    on_day = skew_join_many(days.select(business_id, "Order_Date", "since"), found, [(business_id, "_id"), ("since", "_from")])
-    return keyed, space.store(on_day.select(business_id, "Order_Date", key))
+    found = keyed.select(key, id_on(business_id, "Valid_From").alias("_from"))
+    known = days.select(business_id, "Order_Date", id_on(business_id, "since").alias("_since"))
+    on_day = space.store(skew_join(known, found, "_since", "_from").select(business_id, "Order_Date", key))
+    return keyed, on_day.select(id_on(business_id, "Order_Date").alias(ID_DAY), key)
 
 
 def build_star_with_history(spark: SparkSession, lines: DataFrame, files: DataFrame, location: str) -> DataFrame:
@@ -74,17 +88,20 @@ def build_star_with_history(spark: SparkSession, lines: DataFrame, files: DataFr
             return reduce(Column.__or__, [F.col(c).isNull() for c in (*attrs, "Order_Date") if c in fills], F.lit(False))
 
         marked = typed.withColumns({"customer_filled": is_filled(CUSTOMER_ATTRS), "product_filled": is_filled(PRODUCT_ATTRS)})
-        clean = space.store(C.fill_nulls(marked, fills))
-        keyed, tables = clean, {}
+        clean = C.fill_nulls(marked, fills)
+        tables = {"dim_shipping": M.dim_shipping(clean), "dim_region": M.dim_region(clean), "dim_date": M.dim_date(clean)}
+        # Texts give way to keys first, so that little of each line is dealt out for its versions.
+        placed = M.with_place_keys(clean, tables["dim_shipping"], tables["dim_region"])
+        keyed = placed.select(*LINE_COLUMNS, cents("Sales").alias("Sales"))
         for table, key, attrs, filled in (
             ("dim_customer", "CustomerKey", CUSTOMER_ATTRS, "customer_filled"),
             ("dim_product", "ProductKey", PRODUCT_ATTRS, "product_filled"),
         ):
             tables[table], on_day = dated_versions(clean, attrs, F.col(filled), key, space)
-            on_day = on_day.withColumnsRenamed({attrs[0]: "_id", "Order_Date": "_day"})
-            keyed = skew_join_many(keyed, on_day, [(attrs[0], "_id"), ("Order_Date", "_day")]).drop("_id", "_day")
-        tables |= {"dim_shipping": M.dim_shipping(clean), "dim_region": M.dim_region(clean), "dim_date": M.dim_date(clean)}
-        tables["fact_sales"] = M.with_places(keyed, tables["dim_shipping"], tables["dim_region"])
+            dated = id_on(attrs[0], "Order_Date").alias(ID_DAY)
+            lines_of = keyed.select(*[c for c in keyed.columns if c != attrs[0]], dated)
+            keyed = skew_join(lines_of, on_day, ID_DAY, ID_DAY, hot_from=clean.select(dated)).drop(ID_DAY)
+        tables["fact_sales"] = M.sales_rows(keyed)
         write_tables({name: tables[name] for name in STAR_TABLES}, location, "error")
     return version_sales(spark, location)
 
