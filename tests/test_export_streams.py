@@ -8,8 +8,10 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators.clean import modes_so_far, value_counts
+from salesmart.operators.validate import failed_rules
 from salesmart.schema import EXPECTED_HEADER
 from salesmart.streaming import exports_stream as S
 
@@ -61,6 +63,23 @@ def test_thousands_of_files_share_a_batch(spark, landing, tmp_path):
     assert found == {("East", 1200, Decimal("1212.00")), ("West", 2400, Decimal("4800.00"))}
 
 
+def test_valid_lines_fail_no_rule_and_are_found_by_compiled_code(spark):
+    # Made-up lines, good and bad ones.
+    good = {"header_line": ",".join(EXPECTED_HEADER), "order_date": "03-01-2021", "ship_date": "4-1-2021", "sales": "1.5"}
+    changes = [
+        {}, {"sales": None}, {"ship_date": "NA"}, {"city": "é" * 255}, {"header_line": None}, {"header_line": "Row ID"},
+        {"order_date": "31-02-2021"}, {"ship_date": "soon"}, {"sales": "1,5"}, {"sales": "99999999.995"}, {"city": "é" * 256},
+    ]
+    rows = [tuple((good | change | {"row_id": i}).get(c) for c in S.LANDING_SCHEMA.names) for i, change in enumerate(changes)]
+    lines = spark.createDataFrame(rows, S.LANDING_SCHEMA)
+    valid = S.valid_lines(lines)
+    assert sorted(r.row_id for r in valid.collect()) == [0, 1, 2, 3]
+    checked = lines.withColumn("header_ok", S.header_matches("header_line")).where(F.size(failed_rules()) == 0)
+    assert sorted(r.row_id for r in checked.collect()) == [0, 1, 2, 3]
+    # Functions over arrays would have Spark interpret the rules for every line.
+    assert "lambda" not in valid._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lateness_depends_on_earlier_files_of_the_same_batch(spark, landing, tmp_path):
     S.run_monthly_sales_watermark(spark, landing, f"{tmp_path}/progress", f"{tmp_path}/out")
     assert _batches(tmp_path / "out" / "months") == 1
