@@ -23,7 +23,7 @@ their pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,10 +45,16 @@ SPARE = 0.5
 SUBSET_COST, SHINGLE_COST = 1.5, 0.5
 #: The share of hash values on which shingles are counted, times the share in which similar sets may differ.
 COUNTED = 1.6
-#: Counted shingles, and documents, that a task holds at once; a range of hash values has as many.
-HELD_SHINGLES, HELD_DOCUMENTS = 4_000_000, 60_000
+#: Shingles, and documents, that a task works on at once.
+HELD_SHINGLES, HELD_DOCUMENTS = 1_000_000, 60_000
+#: Counted shingles in a range of hash values. Most documents occur in every range, so more ranges make more rows.
+RANGE_SHINGLES = 4_000_000
+#: Characters of texts whose words are held at once.
+HELD_CHARS = 500_000
 #: Inverted lists up to this length are scanned pair by pair, longer ones as matrix columns.
 SHORT_LIST = 32
+#: Pairs of documents from short lists that are held at once.
+HELD_PAIRS = 2_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -58,13 +64,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], n: int) -> Iterator[np.ndarray]:
     """Per text its sorted distinct shingles of ``n`` words as 64-bit hashes.
 
     A-Z count as a-z; words end at space and U+0009 to U+000D. With fewer than
     ``n`` words the whole sequence is one shingle, without words there is none.
     """
-    for group in in_groups(t or "" for t in texts):
+    for group in in_groups((t or "" for t in texts), HELD_CHARS):
         split = [t.encode("utf-8", "replace").lower().split() for t in group]
         flat = [w for words in split for w in words]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, len(flat))
@@ -169,11 +175,14 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     if short.any():
         inside = short[column]
         own, col = owner[inside], column[inside]
-        pairs = []
-        for step in range(1, int(length[short].max())):
+        pairs: list[np.ndarray] = []
+        last = int(length[short].max()) - 1
+        for step in range(1, last + 1):
             same = col[step:] == col[:-step]
             pairs.append(own[:-step][same] * count + own[step:][same])
-        shared += np.bincount(np.concatenate(pairs), minlength=count * count).reshape(count, count)
+            if step == last or sum(map(len, pairs)) > HELD_PAIRS:
+                shared += np.bincount(np.concatenate(pairs), minlength=count * count).reshape(count, count)
+                pairs = []
         shared += np.triu(shared, 1).T
     long = np.flatnonzero(length > SHORT_LIST)
     for a in range(0, len(long), 4096):
@@ -212,6 +221,95 @@ def _owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """The texts of a batch one by one, so that not all are held as strings."""
+    return (text.as_py() for text in batch.column("text"))
+
+
+def name_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Per document the size of its set, and a name that only equal sets share."""
+    for batch in batches:
+        found = [(len(s), xxhash.xxh3_128_digest(s)) for s in shingle_sets(_texts(batch), words)]
+        columns = [pa.array([size for size, _ in found], pa.int64()), pa.array([name for _, name in found], pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "same"])
+
+
+def cut_sets(batches: Iterable[pa.RecordBatch], words: int, sizes: Sizes, heavy: int) -> Iterator[pa.RecordBatch]:
+    """Per node its set and the subsets of it, in batches of a bounded number of shingles."""
+    for batch in batches:
+        begin, held = 0, 0
+        sets: list[bytes] = []
+        parts: list[np.ndarray] = []
+        for end, s in enumerate(shingle_sets(_texts(batch), words), 1):
+            sets.append(s.tobytes())
+            parts.append(subsets(s, sizes, heavy).view(np.int64) if len(s) else np.zeros(0, np.int64))
+            held += len(s)
+            if held > HELD_SHINGLES or end == batch.num_rows:
+                ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+                cut = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+                columns = [batch.column("node").slice(begin, end - begin), pa.array(sets, pa.binary()), cut]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "subsets"])
+                begin, held, sets, parts = end, 0, [], []
+
+
+def deal_shingles(batches: Iterable[pa.RecordBatch], words: int, counted: int, split: int) -> Iterator[pa.RecordBatch]:
+    """The shingles below ``counted`` by range of hash values, with the documents that have them.
+
+    Every range gets the ids of its own documents only, and the place of each shingle's owner among them.
+    """
+    width = counted.bit_length() - split - 32
+    sets: list[np.ndarray] = []
+    ids: list[int] = []
+    held = 0
+
+    def flush() -> pa.RecordBatch:
+        keys, low, high = _owners(np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets]))
+        two = high > low
+        keys, owners = np.concatenate([keys, keys[two]]), np.concatenate([low, high[two]])
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], owners[order]
+        bounds = np.searchsorted(keys, np.arange(1, 1 << split, dtype=np.uint64) << np.uint64(32))
+        names = np.array(ids, np.int64)
+        own = [np.unique(part, return_inverse=True) for part in np.split(owners, bounds)]
+        columns = [
+            [k.tobytes() for k in np.split(keys.astype(np.uint32), bounds)],
+            [place.astype(np.uint16).tobytes() for _, place in own],
+            [names[some].tobytes() for some, _ in own],
+        ]
+        columns = [pa.array(range(1 << split), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "owners", "ids"])
+
+    for batch in batches:
+        for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(_texts(batch), words), strict=True):
+            # A new array: a slice would keep the whole set.
+            sets.append(s[: np.searchsorted(s, np.uint64(counted))] >> np.uint64(width))
+            ids.append(doc_id)
+            held += len(sets[-1])
+            if held > HELD_SHINGLES or len(sets) > HELD_DOCUMENTS:
+                yield flush()
+                sets, ids, held = [], [], 0
+    if held:
+        yield flush()
+
+
+def count_alone(group: pd.DataFrame) -> pd.DataFrame:
+    """Per document of a range its shingles that no other one has, counted in pieces of the range."""
+    keys = [np.frombuffer(k, np.uint32) for k in group["keys"]]
+    steps = sum(map(len, keys)) // HELD_SHINGLES + 1
+    edges = (np.arange(1, steps, dtype=np.uint64) * np.uint64(2**32 // steps)).astype(np.uint32)
+    bounds = [np.searchsorted(k, edges) for k in keys]  # every batch of keys is sorted
+    keys = [np.split(k, at) for k, at in zip(keys, bounds)]
+    owners = [np.split(np.frombuffer(o, np.uint16), at) for o, at in zip(group["owners"], bounds)]
+    ids = [np.frombuffer(i, np.int64) for i in group["ids"]]
+    found = []
+    for step in range(steps):
+        own = np.concatenate([names[o[step]] for names, o in zip(ids, owners)])
+        _, low, high = _owners(np.concatenate([k[step] for k in keys]), own)
+        node, alone = np.unique(low[low == high], return_counts=True)
+        found.append(pd.DataFrame({"node": node, "alone": alone}))
+    return pd.concat(found).groupby("node", as_index=False).sum()
+
+
 def _shingles_alone(rows: DataFrame, words: int, counted: int, split: int) -> DataFrame:
     """Rows (node, alone): how many shingles below ``counted`` a document shares with no other one.
 
@@ -220,48 +318,10 @@ def _shingles_alone(rows: DataFrame, words: int, counted: int, split: int) -> Da
     Of a shingle 32 bits are passed on; equal ones of different shingles
     only make them count as shared.
     """
-    width = counted.bit_length() - split - 32
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: list[np.ndarray] = []
-        ids: list[np.ndarray] = []
-        held = 0
-
-        def flush() -> pa.RecordBatch:
-            keys = np.concatenate(sets) >> np.uint64(width)
-            key, low, high = _owners(keys, np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
-            two = high > low
-            keys, owners = np.concatenate([key, key[two]]), np.concatenate([low, high[two]]).astype(np.uint16)
-            order = np.argsort(keys, kind="stable")
-            keys, owners = keys[order], owners[order]
-            bounds = np.searchsorted(keys, np.arange(1, 1 << split, dtype=np.uint64) << np.uint64(32))
-            parts = [[a.tobytes() for a in np.split(column, bounds)] for column in (keys.astype(np.uint32), owners)]
-            names = [np.concatenate(ids).tobytes()] * (1 << split)
-            columns = [pa.array(range(1 << split), pa.int32()), *(pa.array(c, pa.binary()) for c in (*parts, names))]
-            return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "owners", "ids"])
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                found = [s[: np.searchsorted(s, np.uint64(counted))] for s in shingle_sets(some.column("text").to_pylist(), words)]
-                sets += found
-                ids.append(some.column("doc_id").to_numpy())
-                held += sum(map(len, found))
-                if held > HELD_SHINGLES or len(sets) > HELD_DOCUMENTS:
-                    yield flush()
-                    sets, ids, held = [], [], 0
-        if held:
-            yield flush()
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint32) for k in group["keys"]])
-        owners = [np.frombuffer(i, np.int64)[np.frombuffer(o, np.uint16)] for i, o in zip(group["ids"], group["owners"])]
-        _, low, high = _owners(keys, np.concatenate(owners))
-        node, alone = np.unique(low[low == high], return_counts=True)
-        return pd.DataFrame({"node": node, "alone": alone})
-
-    dealt = rows.where("doc_id is not null").mapInArrow(deal, "part int, keys binary, owners binary, ids binary")
-    found = dealt.groupBy("part").applyInPandas(count, "node long, alone long")
+    dealt = rows.where("doc_id is not null").mapInArrow(
+        lambda batches: deal_shingles(batches, words, counted, split), "part int, keys binary, owners binary, ids binary"
+    )
+    found = dealt.groupBy("part").applyInPandas(count_alone, "node long, alone long")
     return found.groupBy("node").agg(F.sum("alone").alias("alone"))
 
 
@@ -281,21 +341,14 @@ def near_duplicates(
     rows = frame.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     counted = min(2**64 - 1, int(COUNTED * (of - similar) / of * 2**64))
 
-    def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
-            names = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same"])
-
-    named_sets = scratch.store(rows.mapInArrow(name_sets, "doc_id long, n_shingles long, same binary"))
+    named_sets = scratch.store(rows.mapInArrow(lambda batches: name_sets(batches, words), "doc_id long, n_shingles long, same binary"))
     filled = named_sets.where("n_shingles > 0")
     first = filled.groupBy("same").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"))
     first = scratch.store(first)
 
     # Sets that may link at all: few of their shingles are theirs alone.
     total = filled.agg(F.sum("n_shingles")).first()[0] or 0
-    alone = _shingles_alone(rows, words, counted, max(3, (total * counted // 2**64 // HELD_SHINGLES).bit_length()))
+    alone = _shingles_alone(rows, words, counted, max(3, (total * counted // 2**64 // RANGE_SHINGLES).bit_length()))
     may_link = F.coalesce("alone", F.lit(0)) * of <= F.col("size") * (of - similar)
     nodes = scratch.store(first.join(alone, "node", "left").where(may_link).select("node", "size"))
 
@@ -303,18 +356,9 @@ def near_duplicates(
     counts = {r["number"]: r["count"] for r in nodes.groupBy(own.alias("number")).count().collect()}
     heavy = first_heavy_class(counts, sizes)
 
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
-            parts = [subsets(s, sizes, heavy).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            flat = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), flat))
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "subsets"])
-
     texts = rows.join(if_small(nodes), rows["doc_id"] == nodes["node"]).select("node", "text")
-    sets = scratch.store(texts.mapInArrow(read_sets, "node long, shingles binary, subsets array<long>"))
+    cut = texts.mapInArrow(lambda batches: cut_sets(batches, words, sizes, heavy), "node long, shingles binary, subsets array<long>")
+    sets = scratch.store(cut)
 
     # Candidates: sets that share one of their rarest subsets, and heavy sets of neighbouring sizes.
     # Subsets that no other set has come first in that order, so only their number counts.

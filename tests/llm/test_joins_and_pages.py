@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,50 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in near_duplicates.keep_one_of_each(frame).collect()) == [1, 2, 5, 5]
 
 
+def test_shingle_sets_of_a_batch_are_not_held_together(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HELD_SHINGLES", 10_000)
+    monkeypatch.setattr(near_duplicates, "HELD_CHARS", 20_000)
+    texts = [" ".join(f"w{i * 300 + k}" for k in range(300)) for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2000), "node": range(2000), "text": texts})
+    all_sets = 8 * 2000 * 296
+    counted = 2**64 // 10 * 3
+    steps = [
+        near_duplicates.name_sets([batch], 5),
+        near_duplicates.cut_sets([batch], 5, near_duplicates.Sizes(80, 100), 40),
+        near_duplicates.deal_shingles([batch], 5, counted, 3),
+    ]
+    for step in steps:
+        tracemalloc.start()
+        assert sum(found.num_rows for found in step)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < all_sets / 2
+
+
+def test_ranges_of_shingles_get_only_their_own_documents():
+    texts = [None, *(f"a b c d e{i // 2}" for i in range(400))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000, 1401), "text": texts})
+    (dealt,) = near_duplicates.deal_shingles([batch], 5, 2**64 - 1, 5)
+    found = []
+    for row in dealt.to_pylist():
+        keys, ids = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["ids"], np.int64)
+        owners = ids[np.frombuffer(row["owners"], np.uint16)]
+        assert set(owners) == set(ids) and len(ids) == len(set(ids))
+        found += [(row["part"], int(k), int(o)) for k, o in zip(keys, owners, strict=True)]
+    assert sorted(o for *_, o in found) == list(range(1001, 1401))
+    assert len({(part, key) for part, key, _ in found}) == 200
+
+
+def test_shingles_alone_are_counted_in_pieces(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HELD_SHINGLES", 50)
+    texts = ["a b c d e f g", "a b c d e f h", *(f"p q r s t{i} u v" for i in range(100))]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t]}) for i, t in enumerate(texts)]
+    dealt = pa.Table.from_batches(near_duplicates.deal_shingles(batches, 5, 2**64 - 1, 0)).to_pandas()
+    found = near_duplicates.count_alone(dealt)
+    assert len(dealt) > 1
+    assert dict(zip(found["node"], found["alone"])) == {0: 1, 1: 1} | {i: 3 for i in range(2, 102)}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 150)
     monkeypatch.setattr(vector_search, "BLOCK", 5)
